@@ -2,17 +2,17 @@
 
 Exports carry dates as text in several layouts. Each supported layout is
 recognised by a regular expression over the whole text and its parts are
-assembled with ``try_make_timestamp_ntz``. That keeps parsing independent of
-the session time zone (no daylight-saving shifts), gives null for impossible
-dates such as ``2/30/2023`` instead of raising, and stays inside whole-stage
-code generation.
+rewritten into one canonical text that a single ``try_cast`` to
+``timestamp_ntz`` reads. That keeps parsing independent of the session time
+zone (no daylight-saving shifts), gives null for impossible dates such as
+``2/30/2023`` instead of raising, and stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English month abbreviations, in calendar order (matched case-insensitively).
@@ -23,87 +23,85 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 class DateLayout:
     """One accepted text layout of a date.
 
-    ``regex`` must match the whole text; ``split`` cuts it into parts and
-    ``parts`` names them in order: y, M (number), b (month name), d, H, m, s.
+    ``regex`` must match the whole text; ``canonical`` rewrites a match into
+    ``y-M-d H:m:s`` text (a ``regexp_replace`` template over the regex's
+    groups), which one strict cast then reads. ``month_name`` layouts start
+    with a three-letter month, looked up in :data:`MONTH_ABBREVIATIONS`.
     Layouts without a time part give midnight.
     """
 
     name: str
     regex: str
-    split: str
-    parts: tuple[str, ...]
+    canonical: str
+    has_time: bool = False
+    month_name: bool = False
 
-    @property
-    def has_time(self) -> bool:
-        return "H" in self.parts
 
-
-ISO_DATETIME = DateLayout("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "[- :]", ("y", "M", "d", "H", "m", "s"))
-ISO_T_DATETIME = DateLayout("yyyy-MM-ddTHH:mm:ss", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "[-T:]", ("y", "M", "d", "H", "m", "s"))
-US_DATETIME = DateLayout("M/d/yyyy H:mm", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", "[/ :]", ("M", "d", "y", "H", "m"))
-US_DATE = DateLayout("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", "/", ("M", "d", "y"))
-COMPACT_DATE = DateLayout("yyyyMMdd", r"^\d{8}$", "", ("y", "M", "d"))
-MONTH_NAME_DATE = DateLayout("MMM d yyyy", r"^[A-Za-z]{3} \d{1,2} \d{4}$", " ", ("b", "d", "y"))
-ISO_MINUTE = DateLayout("yyyy-MM-dd HH:mm", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", "[- :]", ("y", "M", "d", "H", "m"))
-MONTH_NAME_DAY2 = DateLayout("MMM dd yyyy", r"^[A-Za-z]{3} \d{2} \d{4}$", " ", ("b", "d", "y"))
+ISO_DATETIME = DateLayout("yyyy-MM-dd HH:mm:ss", r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$", "$1 $2", has_time=True)
+ISO_T_DATETIME = DateLayout("yyyy-MM-ddTHH:mm:ss", r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})$", "$1 $2", has_time=True)
+US_DATETIME = DateLayout("M/d/yyyy H:mm", r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", "$3-$1-$2 $4:$5:00", has_time=True)
+US_DATE = DateLayout("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2 00:00:00")
+COMPACT_DATE = DateLayout("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 00:00:00")
+MONTH_NAME_DATE = DateLayout("MMM d yyyy", r"^([A-Za-z]{3}) (\d{1,2}) (\d{4})$", "$3-{month}-$2 00:00:00", month_name=True)
+ISO_MINUTE = DateLayout("yyyy-MM-dd HH:mm", r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2})$", "$1 $2:00", has_time=True)
+MONTH_NAME_DAY2 = DateLayout("MMM dd yyyy", r"^([A-Za-z]{3}) (\d{2}) (\d{4})$", "$3-{month}-$2 00:00:00", month_name=True)
 
 # The layouts of activity export dates, tried in this order.
 ACTIVITY_LAYOUTS = (ISO_DATETIME, ISO_T_DATETIME, US_DATETIME, US_DATE, COMPACT_DATE, MONTH_NAME_DATE)
 
 
-def _month_from_name(name: Column) -> Column:
+def _month_number(c: Column) -> Column:
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.array_position(months, F.lower(name)).cast("int")
-
-
-def _layout_timestamp(c: Column, layout: DateLayout) -> Column:
-    if layout.split:
-        pieces = F.split(c, layout.split)
-        part = {name: F.element_at(pieces, i + 1) for i, name in enumerate(layout.parts)}
-    else:  # fixed-width digits, yyyyMMdd
-        part = {"y": F.substring(c, 1, 4), "M": F.substring(c, 5, 2), "d": F.substring(c, 7, 2)}
-    month = _month_from_name(part["b"]) if "b" in part else part["M"].cast("int")
-    zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        part["y"].cast("int"),
-        month,
-        part["d"].cast("int"),
-        part["H"].cast("int") if "H" in part else zero,
-        part["m"].cast("int") if "m" in part else zero,
-        part["s"].cast("int") if "s" in part else zero,
-    )
-    return ts
+    return F.array_position(months, F.lower(F.substring(c, 1, 3))).cast("string")
+
+
+def _canonical(c: Column, layout: DateLayout) -> Column:
+    if layout.canonical == "$1 $2" and layout.regex.startswith(r"^(\d{4}-\d{2}-\d{2})") and layout.regex.endswith(r"(\d{2}:\d{2}:\d{2})$"):
+        return c  # already ISO; the cast reads both separators
+    if layout.month_name:
+        before, after = layout.canonical.split("{month}")
+        return F.concat(F.regexp_replace(c, layout.regex, before), _month_number(c), F.regexp_replace(c, layout.regex, after))
+    return F.regexp_replace(c, layout.regex, layout.canonical)
+
+
+def layout_index(c: Column, layouts=ACTIVITY_LAYOUTS) -> Column:
+    """Position in ``layouts`` of the first layout the whole text matches, or null."""
+    expr = None
+    for i, layout in enumerate(layouts):
+        expr = F.when(c.rlike(layout.regex), F.lit(i)) if expr is None else expr.when(c.rlike(layout.regex), F.lit(i))
+    return expr
 
 
 def parse_wall_clock(c: Column | str, layouts=ACTIVITY_LAYOUTS) -> Column:
-    """Timestamp without time zone of a text date in any of ``layouts``.
+    """Wall-clock timestamp (no time zone) of a text date in any of ``layouts``.
 
     The whole text must match a layout; anything else (junk, impossible
-    dates, surrounding spaces) gives null.
+    dates such as ``2/30/2023``, surrounding spaces) gives null. The text is
+    rewritten to one canonical form and cast once, so the result does not
+    depend on the session time zone and never raises.
     """
     c = F.col(c) if isinstance(c, str) else c
-    expr = None
+    text = None
     for layout in layouts:
-        branch = _layout_timestamp(c, layout)
-        expr = F.when(c.rlike(layout.regex), branch) if expr is None else expr.when(c.rlike(layout.regex), branch)
-    return expr
+        canon = _canonical(c, layout)
+        text = F.when(c.rlike(layout.regex), canon) if text is None else text.when(c.rlike(layout.regex), canon)
+    return text.try_cast("timestamp_ntz")
+
+
+def with_wall_clock(df: DataFrame, source: str, target: str, layouts=ACTIVITY_LAYOUTS) -> DataFrame:
+    """``df`` with ``target`` = :func:`parse_wall_clock` of text column ``source``."""
+    return df.withColumn(target, parse_wall_clock(F.col(source), layouts))
 
 
 def has_time_part(c: Column | str, layouts=ACTIVITY_LAYOUTS) -> Column:
-    """True when the text matches a layout that carries a clock time."""
+    """True when the first layout the text matches carries a clock time."""
     c = F.col(c) if isinstance(c, str) else c
-    timed = [layout.regex for layout in layouts if layout.has_time]
-    untimed = [layout.regex for layout in layouts if not layout.has_time]
-    expr = F.lit(False)
-    for rx in timed:
-        expr = expr | c.rlike(rx)
-    for rx in untimed:
-        expr = expr & ~c.rlike(rx)
-    return expr
+    timed = [i for i, layout in enumerate(layouts) if layout.has_time]
+    return F.coalesce(layout_index(c, layouts).isin(timed), F.lit(False))
 
 
 # ISO date-time with an optional fraction and an optional UTC offset.
-ISO_OFFSET_REGEX = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_OFFSET_REGEX = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def wall_clock_timestamp(c: Column | str) -> Column:
@@ -113,16 +111,7 @@ def wall_clock_timestamp(c: Column | str) -> Column:
     offset is read as is; anything else is null.
     """
     c = F.col(c) if isinstance(c, str) else c
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ISO_OFFSET_REGEX, i)
-
-    fraction = F.substring(part(7), 1, 7)  # at most microseconds
-    seconds = F.concat(part(6), fraction).cast("decimal(16,6)")
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), part(4).cast("int"), part(5).cast("int"), seconds
-    )
-    return F.when(c.rlike(ISO_OFFSET_REGEX), ts)
+    return F.when(c.rlike(ISO_OFFSET_REGEX), F.regexp_replace(c, ISO_OFFSET_REGEX, "$1 $2")).try_cast("timestamp_ntz")
 
 
 def embedded_day(c: Column | str, start: int = 5, length: int = 11) -> Column:

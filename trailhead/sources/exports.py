@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhead.functions.dates import parse_wall_clock
+from trailhead.functions.dates import with_wall_clock
 from trailhead.sources.tables import read_table, require_columns
 
 
@@ -96,7 +96,7 @@ def type_events(rows: DataFrame, sources=ACTIVITY_SOURCES) -> DataFrame:
     """
     types = F.create_map(*[F.lit(x) for s in sources for x in (s.table, s.event_type)])
     return (
-        rows.withColumn("event_time", parse_wall_clock("Date"))
+        with_wall_clock(rows, "Date", "event_time")
         .withColumn("Event_Type", F.element_at(types, F.col("source")))
         .withColumn("Year", F.year("event_time"))
         .withColumn("Month", F.month("event_time"))

@@ -29,6 +29,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan arrives in fewer splits than there are cores.
+
+    A file written as one row group is read by one task, which then does all
+    the per-row parsing alone. Large inputs arrive in many splits and are
+    returned unchanged, so this adds no shuffle where the scan already fills
+    the cluster.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_csv(spark: SparkSession, path: str, columns=None, multiline: bool = False) -> DataFrame:
     """A headered CSV file as all-string columns.
 
