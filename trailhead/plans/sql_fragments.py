@@ -89,3 +89,91 @@ JOIN (
  AND e.Term_Code = {term_code_of_month('month(t.ts)')}
 WHERE t.ts IS NOT NULL
 """
+
+
+def events_cte(latest_only: bool = True) -> str:
+    """DuckDB query: stacked export rows with the parsed wall-clock ``ts``."""
+    return f"SELECT *, {parse_activity_date()} AS ts FROM ({latest_rows(latest_only)})"
+
+
+def referral_day(col: str = "Date") -> str:
+    """DuckDB expression: characters 5-15 of a referral date read as MMM dd yyyy."""
+    part = f"substr({col}, 5, 11)"
+    return f"(CASE WHEN regexp_full_match({part}, '[A-Za-z]{{3}} \\d{{2}} \\d{{4}}') THEN CAST(try_strptime({part}, '%b %d %Y') AS DATE) END)"
+
+
+def half_year_term(day: str) -> str:
+    return f"(CAST(year({day}) AS VARCHAR) || CASE WHEN month({day}) <= 6 THEN '10' ELSE '40' END)"
+
+
+def referral_anchors_cte() -> str:
+    return f"""
+SELECT Email, referral_day, {half_year_term('referral_day')} AS Term FROM (
+  SELECT Email, max({referral_day()}) AS referral_day FROM referrals
+  WHERE Completed = 'true' AND Email IS NOT NULL AND {referral_day()} IS NOT NULL GROUP BY Email)
+"""
+
+
+def followup_days_cte() -> str:
+    return f"""
+SELECT DISTINCT a.Email, a.Term, a.referral_day, t.Event_Type, CAST(t.ts AS DATE) AS engagement_day
+FROM ({referral_anchors_cte()}) a JOIN ({timeline_cte()}) t ON a.Email = t.Email
+WHERE CAST(t.ts AS DATE) > a.referral_day
+"""
+
+
+TYPES = ("Applications", "Appointments", "Career_Fairs", "Events", "Logins")
+YEARS = ("Freshman", "Sophomore", "Junior", "Senior")
+
+
+def type_counts(expr: str = "1", label: str = "Event_Type") -> str:
+    """DuckDB select list: one BIGINT column per activity type summing ``expr`` over matching rows."""
+    return ", ".join(f"CAST(coalesce(sum(CASE WHEN {label} = '{t}' THEN {expr} END), 0) AS BIGINT) AS {t}" for t in TYPES)
+
+
+def presentation_ts(col: str = "Date") -> str:
+    return f"(CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}') THEN try_strptime({col}, '%Y-%m-%d %H:%M') END)"
+
+
+def first_presentation_cte() -> str:
+    ts = presentation_ts()
+    return f"""
+SELECT Student_ID, Email, anchor_day, term_code_key, college_program, college_major FROM (
+  SELECT *, row_number() OVER (PARTITION BY Student_ID ORDER BY Email, term_code_key, Date,
+         college_program NULLS LAST, college_major NULLS LAST) AS rn
+  FROM (SELECT Student_ID, Email, Date, college_program, college_major, CAST({ts} AS DATE) AS anchor_day,
+               CAST(year({ts}) AS VARCHAR) || {term_code_of_month(f'month({ts})')} AS term_code_key
+        FROM presentation_attendance WHERE Email IS NOT NULL AND {ts} IS NOT NULL AND Student_ID IS NOT NULL))
+WHERE rn = 1
+"""
+
+
+CONTROL_TERMS = ("202240", "202310", "202340", "202410", "202440", "202510", "202540")
+
+
+def never_attended_cte() -> str:
+    terms = ", ".join(f"'{t}'" for t in CONTROL_TERMS)
+    return f"""
+SELECT Student_ID, term_code_key, college_program, college_major FROM (
+  SELECT *, row_number() OVER (PARTITION BY Student_ID ORDER BY term_code_key, college_program NULLS LAST, college_major NULLS LAST) AS rn
+  FROM ({clean_enrollment_cte()}) e
+  WHERE college_year = 'Freshman' AND Student_ID IS NOT NULL AND term_code_key IN ({terms})
+    AND Student_ID NOT IN (SELECT Student_ID FROM presentation_attendance WHERE Email IS NOT NULL AND Student_ID IS NOT NULL))
+WHERE rn = 1
+"""
+
+
+def presentation_members_cte(keep_inactive: bool) -> str:
+    join = "LEFT JOIN" if keep_inactive else "JOIN"
+    having = "" if keep_inactive else "WHERE total > 0 AND college_program IS NOT NULL AND college_major IS NOT NULL"
+    counted = "CASE WHEN m.anchor_day IS NULL OR CAST(t.ts AS DATE) >= m.anchor_day THEN 1 END"
+    return f"""
+SELECT Student_ID, college_program, college_major, term_code_key, {', '.join(TYPES)}, Tag FROM (
+  SELECT m.Student_ID, m.college_program, m.college_major, m.term_code_key, m.Tag,
+         {type_counts(counted, 't.Event_Type')}, sum({counted}) AS total
+  FROM (SELECT Student_ID, college_program, college_major, term_code_key, anchor_day, 'single' AS Tag FROM ({first_presentation_cte()})
+        UNION ALL
+        SELECT Student_ID, college_program, college_major, term_code_key, CAST(NULL AS DATE), 'no' FROM ({never_attended_cte()})) m
+  {join} ({timeline_cte()}) t ON m.Student_ID = t.Student_ID
+  GROUP BY ALL) {having}
+"""
