@@ -419,3 +419,62 @@ def referral_student_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Referral student ids filled from the identity groups of their emails."""
     return identity.resolve_referral_ids(read_table(spark, folder, "referrals"), identity_components(spark, folder))
 
+
+
+# Report bundle and streaming jobs (outputs go to a fresh folder under the session's checkpoint folder)
+
+
+def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Timeline and all cohort reports written as CSV; one row per output with its path and rows."""
+    from trailhead.plans.bundle import report_bundle as bundle
+    from trailhead.plans.lineage import work_dir
+
+    return bundle(spark, folder, work_dir(spark, "report_bundle"), as_of_year=AS_OF_YEAR)
+
+
+def timeline_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The timeline maintained by a stream of arriving export files."""
+    from trailhead.plans.lineage import work_dir
+    from trailhead.streaming import jobs as streams
+
+    return streams.timeline_stream(spark, folder, work_dir(spark, "timeline_stream"))
+
+
+def timeline_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """The timeline written by a run stopped after one batch and restarted."""
+    from trailhead.plans.lineage import work_dir
+    from trailhead.streaming import jobs as streams
+
+    return streams.timeline_restart_after_stop(spark, folder, work_dir(spark, "timeline_restart"))
+
+
+def activity_export_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity store after merging every arrived export."""
+    from trailhead.plans.lineage import work_dir
+    from trailhead.streaming import jobs as streams
+
+    return streams.activity_export_merge(spark, folder, work_dir(spark, "activity_export_merge"))
+
+
+def activity_daily_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming rows and distinct students per day and type."""
+    from trailhead.plans.lineage import work_dir
+    from trailhead.streaming import jobs as streams
+
+    return streams.activity_daily_counts_stream(spark, folder, work_dir(spark, "activity_daily_counts"))
+
+
+def login_hourly_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming logins and accounts per hourly window."""
+    from trailhead.plans.lineage import work_dir
+    from trailhead.streaming import jobs as streams
+
+    return streams.login_hourly_windows_stream(spark, folder, work_dir(spark, "login_hourly_windows"))
+
+
+def referral_followup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The referral report kept current from streams of referrals and activity."""
+    from trailhead.plans.lineage import work_dir
+    from trailhead.streaming import jobs as streams
+
+    return streams.referral_followup_stream(spark, folder, work_dir(spark, "referral_followup_stream"))

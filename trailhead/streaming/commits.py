@@ -1,0 +1,53 @@
+"""Exactly-once output of ``foreachBatch`` micro-batches without deleting anything.
+
+Each attempt at a micro-batch writes its rows to a fresh folder
+``data/batch_id=<id>/attempt=<uuid>`` and then records a commit marker
+``commits/batch_id=<id>/attempt=<uuid>``. A batch already committed is
+skipped when it is replayed after a restart, and readers only see committed
+attempts (one per batch), so output of a stopped attempt stays invisible.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def _committed_attempts(spark: SparkSession, root: str) -> DataFrame | None:
+    marker_root = f"{root}/commits"
+    if not _fs_exists(spark, marker_root):
+        return None
+    return spark.read.parquet(marker_root).select("batch_id", "attempt")
+
+
+def write_batch(df: DataFrame, batch_id: int, root: str) -> None:
+    """Write one micro-batch under ``root`` unless that batch is already committed."""
+    spark = df.sparkSession
+    committed = _committed_attempts(spark, root)
+    if committed is not None and committed.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        return
+    attempt = uuid.uuid4().hex
+    df.write.parquet(f"{root}/data/batch_id={batch_id}/attempt={attempt}")
+    marker = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+    marker.write.parquet(f"{root}/commits/batch_id={batch_id}/attempt={attempt}")
+
+
+def committed_rows(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Rows of every committed batch under ``root`` (one attempt per batch)."""
+    committed = _committed_attempts(spark, root)
+    if committed is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed batches under {root}")
+        return spark.createDataFrame([], schema)
+    chosen = committed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.parquet(f"{root}/data")
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
