@@ -478,3 +478,30 @@ def referral_followup_stream(spark: SparkSession, folder: str) -> DataFrame:
     from trailhead.streaming import jobs as streams
 
     return streams.referral_followup_stream(spark, folder, work_dir(spark, "referral_followup_stream"))
+
+
+# Models and matching
+
+
+def outcome_success_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Success probability of every surveyed undergraduate from prior activity and attributes."""
+    from trailhead.plans.models import outcome_success_model as model
+
+    return model(outcome_activity_wide(spark, folder))
+
+
+def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Students clustered by their per-type activity profile."""
+    from trailhead.plans.models import engagement_segments as segments
+
+    return segments(engagement.activity_type_counts(_timeline(spark, folder)))
+
+
+def matched_presentation_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each treated presentation student against never-attending freshmen of the same program, major and term."""
+    from trailhead.plans.matching import matched_controls
+
+    attendance = presentation.read_attendance(spark, folder)
+    treated = presentation.first_presentation(attendance)
+    controls = presentation.never_attended(tl.enrollment_clean(spark, folder), attendance, AS_OF_YEAR)
+    return matched_controls(treated, controls, _timeline(spark, folder))
