@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.sources.exports import ACTIVITY_SOURCES, EXPORT_COLUMNS
-from trailhead.streaming.commits import _fs_exists
+from trailhead.streaming.commits import _is_dir
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Stream path of table ``name``: its folder of export files, or its single Parquet file."""
-    base = f"{folder.rstrip('/')}/{name}"
-    if _fs_exists(spark, base):
+    base = f"{folder.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, base):
         return base
-    return f"{base}.parque[t]"  # a glob that matches the one file
+    return f"{base[:-1]}[t]"  # a glob that matches the one file
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
