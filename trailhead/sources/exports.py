@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.functions.dates import with_wall_clock
-from trailhead.sources.tables import read_table, require_columns
+from trailhead.sources.tables import read_table, require_columns, spread
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,10 @@ def latest_export_names(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES)
 def latest_export_rows(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES) -> DataFrame:
     """Rows of each source's latest export, repeats kept, with ``source`` naming the table."""
     latest = latest_export_names(tables, sources)
-    filtered = {s.table: tables[s.table].where(F.col("export_file") == F.lit(latest[s.table])) for s in sources}
+    filtered = {
+        s.table: spread(tables[s.table].where(F.col("export_file") == F.lit(latest[s.table])), f"latest_{s.table}")
+        for s in sources
+    }
     return stack_exports(filtered, sources)
 
 
