@@ -103,10 +103,14 @@ def weighted_prior_days(timeline: DataFrame, responses: DataFrame) -> DataFrame:
     ``responses`` holds (Student_ID, response_time) rows, repeats counting.
     Returns (Student_ID, Event_Type, college_year, fg, n, weight) with weight > 0.
     """
-    days = timeline.groupBy(
-        "Student_ID", "Event_Type", "college_year", "fg", F.to_date("Date", "yyyyMMdd").alias("day")
-    ).agg(F.count("*").alias("n"))
     resp = responses.where(F.col("response_time").isNotNull()).groupBy("Student_ID", "response_time").agg(F.count("*").alias("m"))
+    # Only students who responded can have prior activity; other accounts never reach the window.
+    responders = resp.select("Student_ID").distinct()
+    days = (
+        timeline.join(responders, "Student_ID", "left_semi")
+        .groupBy("Student_ID", "Event_Type", "college_year", "fg", F.to_date("Date", "yyyyMMdd").alias("day"))
+        .agg(F.count("*").alias("n"))
+    )
     ev = days.select(
         "Student_ID", "Event_Type", "college_year", "fg", "n",
         F.col("day").cast("timestamp_ntz").alias("t"), F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("m"),

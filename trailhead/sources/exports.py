@@ -82,13 +82,25 @@ def latest_export_names(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES)
 
 
 def latest_export_rows(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES) -> DataFrame:
-    """Rows of each source's latest export, repeats kept, with ``source`` naming the table."""
+    """Rows of each source's latest export, repeats kept, with ``source`` naming the table.
+
+    The export name is a literal filter that reaches the Parquet scan; the
+    constant ``export_file`` is added back after the rows are spread.
+    """
     latest = latest_export_names(tables, sources)
-    filtered = {
-        s.table: spread(tables[s.table].where(F.col("export_file") == F.lit(latest[s.table])), f"latest_{s.table}")
-        for s in sources
-    }
-    return stack_exports(filtered, sources)
+    parts = []
+    for s in sources:
+        cols = list(s.required)
+        rows = tables[s.table].where(F.col("export_file") == F.lit(latest[s.table])).select(*cols)
+        rows = spread(rows, f"latest_{s.table}", keys=["Student_ID", "Date"])
+        name = F.col("Events_Name") if s.has_event_name else F.lit(None).cast("string")
+        parts.append(
+            rows.select(
+                F.lit(s.table).alias("source"), "Student_ID", "Email", "Date", name.alias("Events_Name"),
+                F.lit(latest[s.table]).cast("string").alias("export_file"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def type_events(rows: DataFrame, sources=ACTIVITY_SOURCES) -> DataFrame:

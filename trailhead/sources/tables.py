@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, label: str) -> DataFrame:
+def spread(df: DataFrame, label: str, keys=None) -> DataFrame:
     """``df`` spread over all cores when its scan arrives in fewer splits than there are cores.
 
     A file written as one row group is read by one task, which would then do
@@ -45,9 +45,10 @@ def spread(df: DataFrame, label: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    # Hashing whole rows is deterministic on retry without the sort a round-robin
-    # repartition needs, and spreads even one account's rows (their dates differ).
-    spread_rows = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    # Hashing rows (or ``keys``) is deterministic on retry without the sort a
+    # round-robin repartition needs, and spreads even one account's rows when
+    # the keys include a date.
+    spread_rows = df.repartition(cores, *[F.col(f"`{c}`") for c in (keys or df.columns)])
     return spread_rows.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
