@@ -121,3 +121,50 @@ def type_events(rows: DataFrame, sources=ACTIVITY_SOURCES) -> DataFrame:
 def activity_events(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-export activity of ``folder`` as typed events (see :func:`type_events`)."""
     return type_events(latest_export_rows(load_sources(spark, folder)))
+
+
+@dataclass(frozen=True)
+class ExportSpec:
+    """Where a source's CSV exports live and how their headers map to canonical names.
+
+    ``glob`` matches every export file of the source (e.g. ``/exports/logins_*.csv``);
+    ``columns`` maps canonical name -> header text in the file.
+    """
+
+    glob: str
+    columns: dict
+
+
+def latest_path(spark: SparkSession, glob: str) -> str:
+    """The path matching ``glob`` that sorts last as text (file names carry the export date).
+
+    Only file-system metadata is listed; no file is opened.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    paths = sorted(str(status.getPath().toString()) for status in (found or []))
+    if not paths:
+        raise FileNotFoundError(f"no export matches {glob}")
+    return paths[-1]
+
+
+def read_latest_csv_export(spark: SparkSession, spec: ExportSpec, required) -> DataFrame:
+    """The latest CSV export of a source, renamed to canonical columns, with ``export_file`` naming the file.
+
+    Every column is read as text, missing-value tokens become nulls, and a
+    missing required column fails with the column named.
+    """
+    from trailhead.functions.text import nullify_tokens
+    from trailhead.sources.tables import conform_columns, read_csv
+
+    path = latest_path(spark, spec.glob)
+    raw = read_csv(spark, path)
+    df = nullify_tokens(conform_columns(raw, spec.columns, required))
+    return df.withColumn("export_file", F.lit(path.rsplit("/", 1)[-1]))
+
+
+def load_csv_sources(spark: SparkSession, specs: dict, sources=ACTIVITY_SOURCES) -> dict[str, DataFrame]:
+    """The five activity sources from their latest CSV exports, keyed by table name."""
+    return {s.table: read_latest_csv_export(spark, specs[s.table], s.required) for s in sources}
