@@ -9,7 +9,6 @@ CSV folder, replaced when the bundle runs again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailhead.plans import outcome, presentation, referral
 from trailhead.plans import timeline as tl

@@ -84,15 +84,15 @@ def latest_export_names(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES)
 def latest_export_rows(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES) -> DataFrame:
     """Rows of each source's latest export, repeats kept, with ``source`` naming the table.
 
-    The export name is a literal filter that reaches the Parquet scan; the
-    constant ``export_file`` is added back after the rows are spread.
+    The export name is a literal filter that reaches each Parquet scan. When
+    the scans together arrive in fewer splits than there are cores, the
+    stacked rows are spread once (see :func:`spread`), so parsing runs on
+    every core and is compiled once for all sources.
     """
     latest = latest_export_names(tables, sources)
     parts = []
     for s in sources:
-        cols = list(s.required)
-        rows = tables[s.table].where(F.col("export_file") == F.lit(latest[s.table])).select(*cols)
-        rows = spread(rows, f"latest_{s.table}", keys=["Student_ID", "Date"])
+        rows = tables[s.table].where(F.col("export_file") == F.lit(latest[s.table]))
         name = F.col("Events_Name") if s.has_event_name else F.lit(None).cast("string")
         parts.append(
             rows.select(
@@ -100,7 +100,7 @@ def latest_export_rows(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES) -
                 F.lit(latest[s.table]).cast("string").alias("export_file"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return spread(reduce(DataFrame.unionByName, parts), "latest_export_rows", keys=["source", "Student_ID", "Date"])
 
 
 def type_events(rows: DataFrame, sources=ACTIVITY_SOURCES) -> DataFrame:

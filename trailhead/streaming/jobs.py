@@ -19,7 +19,6 @@ from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_names, loa
 from trailhead.streaming.commits import committed_rows, write_batch
 from trailhead.streaming.exports import current_activity, latest_per_source, merge_exports, stream_exports, stream_table
 
-TIMELINE_STREAM_COLUMNS = ("source", "export_file") + tl.TIMELINE_COLUMNS + ("event_time",)
 
 
 def _trigger(once: bool) -> dict:
