@@ -22,7 +22,7 @@ def report_bundle(spark: SparkSession, folder: str, out: str, reports=REPORTS, a
     unknown = set(reports) - set(REPORTS)
     if unknown:
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {REPORTS}")
-    stored = tl.write_timeline(tl.build_timeline(spark, folder), f"{out}/_timeline_table")
+    stored = tl.write_timeline(tl.build_timeline(spark, folder), f"{out}/timeline_table")
     timeline = spark.read.parquet(stored)
 
     outputs: dict[str, DataFrame] = {"timeline": tl.as_timeline(timeline)}
