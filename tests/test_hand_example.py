@@ -66,3 +66,15 @@ def test_outcome_report(spark, hand):
     assert third["outcome"] == "0" and third["fg"] == "0" and third["Total_Logins"] == 0
     assert "002" not in wide
     assert jobs.outcome_activity_long(spark, hand).count() == 40
+
+
+def test_report_bundle_writes_seven_outputs(spark, hand, tmp_path):
+    from trailhead.plans.bundle import report_bundle
+
+    manifest = {r["output"]: r["rows"] for r in report_bundle(spark, hand, str(tmp_path / "out")).collect()}
+    assert manifest == {
+        "timeline": 9, "referral_agg": 2, "referral_melt": 10, "presentation_agg": 2,
+        "presentation_melt": 10, "outcome_agg": 2, "outcome_melt": 40,
+    }
+    again = {r["output"]: r["rows"] for r in report_bundle(spark, hand, str(tmp_path / "out"), reports=("referral",)).collect()}
+    assert again == {"timeline": 9, "referral_agg": 2, "referral_melt": 10}
