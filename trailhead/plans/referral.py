@@ -48,10 +48,10 @@ def referral_anchors(referrals: DataFrame) -> DataFrame:
 
 
 def referral_anchors_raw_order(referrals: DataFrame) -> DataFrame:
-    """Anchors chosen by the greatest raw ``Date`` text per email, as the sheet process did.
+    """Anchors chosen by the greatest raw ``Date`` text per email.
 
     The weekday name leads the text, so this is not chronological; it exists
-    to reconcile with reports made that way.
+    to reconcile with older reports that picked anchors this way.
     """
     latest = (
         referrals.where((F.col("Completed") == "true") & F.col("Email").isNotNull())
