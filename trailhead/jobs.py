@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailhead.plans import approximate, engagement, identity, outcome, presentation, quality, referral, sequences
 from trailhead.plans import timeline as tl
-from trailhead.sources.exports import latest_export_rows as _latest_rows, load_sources, stack_exports, type_events
+from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_rows as _latest_rows, load_sources, stack_exports, type_events
 from trailhead.sources.tables import read_table
 
 # Reporting year of the presentation cohorts; control terms run from fall 2022 to it.
 AS_OF_YEAR = 2025
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return type_events(_latest_rows(load_sources(spark, folder)))
+def _events(spark: SparkSession, folder: str, tables=None) -> DataFrame:
+    """Typed latest-export events of all sources, or only of the named ``tables``."""
+    sources = [s for s in ACTIVITY_SOURCES if tables is None or s.table in tables]
+    return type_events(_latest_rows(load_sources(spark, folder, sources), sources), sources)
 
 
 def _timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +275,8 @@ def top_students_by_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_event_names(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 most attended events by check-ins."""
-    return engagement.top_event_names(_latest_rows(load_sources(spark, folder)))
+    events_only = [s for s in ACTIVITY_SOURCES if s.table == "event_attendance"]
+    return engagement.top_event_names(_latest_rows(load_sources(spark, folder, events_only), events_only))
 
 
 def weekly_active_students(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +329,7 @@ def activity_hour_weekday_profile(spark: SparkSession, folder: str) -> DataFrame
 
 def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Login sessions split by more than 30 idle minutes."""
-    return sequences.login_sessions(_events(spark, folder))
+    return sequences.login_sessions(_events(spark, folder, ["logins"]))
 
 
 def activity_type_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ one whose ``export_file`` name is greatest as text.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -108,19 +109,27 @@ def type_events(rows: DataFrame, sources=ACTIVITY_SOURCES) -> DataFrame:
 
     Adds ``Event_Type`` from the source, the wall-clock ``event_time`` of
     ``Date`` (null when it does not parse), and its ``Year`` and ``Month``.
+    The parsed rows are counted as an observed metric (rows and unparseable
+    dates); filters placed later stay above that point, so they read the
+    parsed column instead of parsing the text a second time.
     """
     types = F.create_map(*[F.lit(x) for s in sources for x in (s.table, s.event_type)])
-    return (
+    typed = (
         with_wall_clock(rows, "Date", "event_time")
         .withColumn("Event_Type", F.element_at(types, F.col("source")))
         .withColumn("Year", F.year("event_time"))
         .withColumn("Month", F.month("event_time"))
     )
+    return typed.observe(
+        f"parsed_events_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_time").isNull()).alias("bad_dates"),
+    )
 
 
-def activity_events(spark: SparkSession, folder: str) -> DataFrame:
+def activity_events(spark: SparkSession, folder: str, sources=ACTIVITY_SOURCES) -> DataFrame:
     """Latest-export activity of ``folder`` as typed events (see :func:`type_events`)."""
-    return type_events(latest_export_rows(load_sources(spark, folder)))
+    return type_events(latest_export_rows(load_sources(spark, folder, sources), sources), sources)
 
 
 @dataclass(frozen=True)
