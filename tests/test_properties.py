@@ -76,3 +76,17 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+
+
+def test_quarantine_table_and_counts(spark, odd_dir, tmp_path):
+    from trailhead.plans import quality
+    from trailhead.plans.timeline import read_enrollment
+    from trailhead.sources.exports import activity_events
+
+    rejected = quality.quarantine(activity_events(spark, odd_dir), read_enrollment(spark, odd_dir))
+    stored = quality.write_quarantine(rejected, str(tmp_path / "q"))
+    counts = {(r["source"], r["reason"]): r["rows"] for r in spark.read.parquet(str(tmp_path / "q" / "counts")).collect()}
+    direct = {(r["source"], r["reason"]): r["count"] for r in stored.groupBy("source", "reason").count().collect()}
+    assert counts == direct and sum(counts.values()) == rejected.count()
+    timeline_rows = jobs.student_timeline(spark, odd_dir).select("Email", "Date").count()
+    assert timeline_rows > 0 and set(r for _, r in counts) <= {"missing_id", "bad_date", "not_enrolled"}

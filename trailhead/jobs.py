@@ -399,8 +399,15 @@ def fg_inconsistent_students(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest-export rows the timeline cannot use, with the reason."""
-    return quality.quarantine(_events(spark, folder), tl.read_enrollment(spark, folder))
+    """Latest-export rows the timeline cannot use, with the reason, stored in their own table.
+
+    The rejected rows and their counts per source and reason are written under
+    a fresh folder of the session's checkpoint folder; the stored rows are returned.
+    """
+    from trailhead.plans.lineage import work_dir
+
+    rejected = quality.quarantine(_events(spark, folder), tl.read_enrollment(spark, folder))
+    return quality.write_quarantine(rejected, work_dir(spark, "activity_ingest_quarantine"))
 
 
 # Identity
