@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def ordering(cols, nulls_last: bool = True) -> Column:
-    """Struct that sorts rows by ``cols`` in order; nulls last (or first) in every column."""
+    """Struct that sorts rows by ``cols`` in order; nulls after (or before) every value in each column."""
     fields = []
     for i, c in enumerate(cols):
         c = F.col(c) if isinstance(c, str) else c
@@ -25,11 +25,13 @@ def ordering(cols, nulls_last: bool = True) -> Column:
 def first_per_key(df: DataFrame, keys, order, latest: bool = False, nulls_last: bool = True) -> DataFrame:
     """One row per ``keys``: the smallest by ``order`` (the greatest if ``latest``).
 
-    The other columns of the chosen row are kept together, so they all come
+    ``nulls_last`` ranks nulls behind every value in the chosen direction. The other columns of the chosen row are kept together, so they all come
     from one input row.
     """
     keys = list(keys)
     payload = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in keys])
     pick = F.max_by if latest else F.min_by
-    chosen = df.groupBy(*keys).agg(pick(payload, ordering(order, nulls_last)).alias("_row"))
+    # For the greatest row, "nulls last" means nulls must compare lowest.
+    nulls_high = nulls_last != latest
+    chosen = df.groupBy(*keys).agg(pick(payload, ordering(order, nulls_high)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(*df.columns)

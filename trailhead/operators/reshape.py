@@ -35,3 +35,19 @@ def melt(df: DataFrame, ids, labelled: list[tuple[dict, str]], value_name: str)
         for labels, src in labelled
     ]
     return df.select(*[F.col(f"`{c}`") for c in ids], F.inline(F.array(*entries)))
+
+
+def project_available(df: DataFrame, wanted) -> DataFrame:
+    """The columns of ``wanted`` that ``df`` has, in ``df``'s order; others are skipped silently."""
+    keep = set(wanted)
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c in keep])
+
+
+def split_label(c: Column, sep: str = " ") -> tuple[Column, Column]:
+    """Split a combined label such as ``"Career_Fairs Senior"`` at its last ``sep``.
+
+    Returns (head, tail): everything before the last separator, and the part after it.
+    """
+    tail = F.substring_index(c, sep, -1)
+    head = F.when(F.instr(c, sep) > 0, F.substring(c, F.lit(1), F.length(c) - F.length(tail) - F.lit(len(sep))))
+    return head, F.when(F.instr(c, sep) > 0, tail)
