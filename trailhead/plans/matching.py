@@ -31,7 +31,7 @@ def term_start(term_code_key) -> F.Column:
 def counts_since_term_start(members: DataFrame, timeline: DataFrame) -> DataFrame:
     """Rows per type of each member from the first day of its stratum's term; zeros when none."""
     m = members.withColumn("_start", term_start(F.col("term_code_key")))
-    days = student_type_days(timeline)
+    days = student_type_days(timeline.join(members.select("Student_ID"), "Student_ID", "left_semi"))
     joined = m.join(days, "Student_ID", "left")
     counted = F.when(F.col("day") >= F.col("_start"), F.col("n"))
     return joined.groupBy("Student_ID", *STRATUM).agg(*count_columns(F.col("Event_Type"), ACTIVITY_TYPES, weight=counted))

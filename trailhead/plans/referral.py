@@ -73,8 +73,12 @@ def email_active_days(timeline: DataFrame) -> DataFrame:
 
 
 def followup_days(anchors: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Each distinct day and type on which an anchored email was active strictly after its anchor."""
-    days = email_active_days(timeline)
+    """Each distinct day and type on which an anchored email was active strictly after its anchor.
+
+    The timeline is first cut to anchored emails (a semi join on the small
+    anchor table), so only their rows are reduced to distinct days.
+    """
+    days = email_active_days(timeline.join(anchors.select("Email"), "Email", "left_semi"))
     joined = anchors.join(days, "Email").where(F.col("engagement_day") > F.col("referral_day"))
     return joined.select("Email", "Term", "referral_day", "Event_Type", "engagement_day")
 
