@@ -124,11 +124,6 @@ def embedded_day(c: Column | str, start: int = 5, length: int = 11) -> Column:
     return F.to_date(parse_wall_clock(F.substring(c, start, length), (MONTH_NAME_DAY2,)))
 
 
-def day_of(ts: Column) -> Column:
-    """Calendar day of a wall-clock timestamp."""
-    return F.to_date(ts)
-
-
 def day_key(ts: Column) -> Column:
     """Day as ``yyyyMMdd`` text."""
     return F.date_format(ts, "yyyyMMdd")
