@@ -127,8 +127,3 @@ def embedded_day(c: Column | str, start: int = 5, length: int = 11) -> Column:
 def day_key(ts: Column) -> Column:
     """Day as ``yyyyMMdd`` text."""
     return F.date_format(ts, "yyyyMMdd")
-
-
-def midnight(day: Column) -> Column:
-    """Start of a day as a wall-clock timestamp."""
-    return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0))
