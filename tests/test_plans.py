@@ -23,3 +23,9 @@ def test_plan_has_no_slow_operators(spark, small_dir, name):
 def test_latest_export_filter_reaches_the_scan(spark, small_dir):
     plan = jobs.latest_export_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(export_file), EqualTo(export_file," in plan
+
+
+def test_dates_are_parsed_once(spark, small_dir):
+    # One parse expression (its CASE tests every layout): the pushed null filter reads the parsed column.
+    plan = jobs.student_timeline(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("try_cast(CASE WHEN RLIKE(Date") == 1
