@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailhead.plans import approximate, engagement, identity, outcome, presentation, quality, referral, sequences
 from trailhead.plans import timeline as tl
 from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_rows as _latest_rows, load_sources, stack_exports, type_events
-from trailhead.sources.tables import read_table
+from trailhead.sources.tables import read_table, spread
 
 # Reporting year of the presentation cohorts; control terms run from fall 2022 to it.
 AS_OF_YEAR = 2025
@@ -368,14 +368,20 @@ def approx_heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality
 
 
+def _all_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every export of every source, spread over all cores when the scans are few."""
+    return spread(stack_exports(load_sources(spark, folder)), "all_exports", keys=["source", "Student_ID", "Date"])
+
+
+
 def activity_source_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality profile of every activity export."""
-    return quality.activity_source_quality(stack_exports(load_sources(spark, folder)), tl.read_enrollment(spark, folder))
+    return quality.activity_source_quality(_all_exports(spark, folder), tl.read_enrollment(spark, folder))
 
 
 def export_overlap_check(spark: SparkSession, folder: str) -> DataFrame:
     """Earlier exports compared with the latest one."""
-    return quality.export_overlap_check(stack_exports(load_sources(spark, folder)))
+    return quality.export_overlap_check(_all_exports(spark, folder))
 
 
 def unknown_student_activity(spark: SparkSession, folder: str) -> DataFrame:
