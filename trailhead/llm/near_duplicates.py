@@ -9,7 +9,7 @@ again, so a group of many near copies costs about its size and not its square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ WIDESPREAD_IN_BATCH, WIDESPREAD = 3, 100
 #: log2 of the cells in which widespread shingles are marked; others on the same cell go last too.
 MARK_BITS = 24
 #: Pivots of each block that its documents are first compared with.
-PIVOTS = 4
+PIVOTS = 2
 #: Sets in one tree, about; larger blocks are split, and their parts compared two by two.
 TREE_SETS = 2_048
 
@@ -95,8 +95,12 @@ def postings(docs: DataFrame, percent: int) -> DataFrame:
     return written(docs.select("text").mapInArrow(post, "shingle long, node long, size int").distinct(), "shingle-postings")
 
 
-def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, elements`` of the sets that ``nodes`` names, and of a few others."""
+def sets_of(docs: DataFrame, nodes: DataFrame, encoded: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """``node, elements`` of the sets that ``nodes`` names, and of a few others.
+
+    Elements are ``encoded`` where the text is read. A set comes once for each batch of texts that
+    holds it.
+    """
 
     def names(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         # Twice, so that the sketch marks every one of them.
@@ -108,34 +112,52 @@ def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             seen: set[int] = set()
             for sets in shingle_sets(batch["text"]):
-                found = sets.names()
-                rows = [r for r in np.flatnonzero(wanted.may_repeat(mixed(found.view(np.uint64)))).tolist() if sets.first[r] < sets.first[r + 1]]
-                rows = [r for r in rows if int(found[r]) not in seen and not seen.add(int(found[r]))]
-                if rows:
-                    held = [sets.shingles[sets.first[r] : sets.first[r + 1]].tobytes() for r in rows]
-                    yield pa.record_batch({"node": pa.array(found[rows]), "elements": pa.array(held, pa.binary())})
+                found, sizes = sets.names(), sets.sizes()
+                may = wanted.may_repeat(mixed(found.view(np.uint64))) & (sizes > 0)
+                rows = [row for row in np.flatnonzero(may).tolist() if int(found[row]) not in seen]
+                rows = list({int(found[row]): row for row in rows}.values())
+                seen.update(found[rows].tolist())
+                held = [encoded(sets.shingles[sets.first[row] : sets.first[row + 1]]) for row in rows]
+                yield pa.record_batch({"node": pa.array(found[rows], pa.int64()), "elements": pa.array(held, pa.binary())})
+
+    return docs.select("text").mapInArrow(elements, "node long, elements binary")
+
+
+def packed(elements: np.ndarray) -> bytes:
+    """Shingles in six bytes each."""
+    return elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
-    return docs.select("text").mapInArrow(elements, "node long, elements binary").dropDuplicates(["node"])
+
+def unpacked(held: bytes) -> np.ndarray:
+    wide = np.zeros((len(held) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(held, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
 
 
 def similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the similarity."""
     pairs = written(pairs, "candidate-pairs")
-    sets = written(sets_of(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "candidate-sets")
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by pair, the set of ``a`` next to that of ``b``; either may be repeated."""
+        pair, first, done = None, None, False
         for batch in batches:
-            linked = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * common >= percent * (len(both) - common))
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(linked, pa.bool_()))
-
-    left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
-    return written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
+            links = []
+            for a, b, node, held in zip(*(batch[name].to_pylist() for name in ("a", "b", "node", "elements")), strict=True):
+                if pair != (a, b):
+                    pair, first, name, done = (a, b), held, node, False
+                elif node != name and not done:
+                    both = np.sort(np.concatenate([unpacked(first), unpacked(held)]))
+                    common = int((both[1:] == both[:-1]).sum())
+                    done = True
+                    if 100 * common >= percent * (len(both) - common):
+                        links.append(pair)
+            yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    held = sides.join(sets_of(docs, sides.select("node").distinct(), packed), "node")
+    by_pair = held.repartition("a", "b").sortWithinPartitions("a", "b", "node")
+    return written(by_pair.select("a", "b", "node", "elements").mapInArrow(compare, "a long, b long"), "links")
 
 
 def pivot_pairs(posted: DataFrame, percent: int) -> DataFrame:
@@ -172,12 +194,8 @@ def open_pairs(docs: DataFrame, posted: DataFrame, groups: DataFrame, percent: i
         "open-blocks",
     )
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signed = [signature(np.frombuffer(e.as_buffer(), np.uint64)) for e in batch["elements"]]
-            yield pa.record_batch({"node": batch["node"], "signature": pa.array(signed, pa.binary())})
-
-    signatures = written(sets_of(docs, met.select("node").distinct()).mapInArrow(sign, "node long, signature binary"), "signatures")
+    signatures = sets_of(docs, met.select("node").distinct(), signature).withColumnRenamed("elements", "signature")
+    signatures = written(signatures.dropDuplicates(["node"]), "signatures")
     keys = ["shingle", "low", "high"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
