@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trailhead.llm.components import components
 from trailhead.llm.repeat_sketch import repeated_keys
@@ -32,6 +33,8 @@ MARK_BITS = 24
 PIVOTS = 2
 #: Sets in one tree, about; larger blocks are split, and their parts compared two by two.
 TREE_SETS = 2_048
+#: Parts into which the partners of one set are dealt when pairs are compared.
+PAIR_PARTS = 8
 
 
 def widespread_marks(docs: DataFrame) -> np.ndarray:
@@ -136,28 +139,30 @@ def unpacked(held: bytes) -> np.ndarray:
 
 def similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the similarity."""
-    pairs = written(pairs, "candidate-pairs")
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    pairs = written(pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PAIR_PARTS))), "candidate-pairs")
+    # The set of ``a`` goes to each part once, and is compared there with one ``b`` after the other.
+    sides = pairs.select("a", "part", F.col("b").alias("node")).union(pairs.select("a", "part", "a").distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by pair, the set of ``a`` next to that of ``b``; either may be repeated."""
-        pair, first, done = None, None, False
+        """Rows come sorted by pair and part, the set of ``a`` first; sets may be repeated."""
+        owner, own = None, None
         for batch in batches:
             links = []
-            for a, b, node, held in zip(*(batch[name].to_pylist() for name in ("a", "b", "node", "elements")), strict=True):
-                if pair != (a, b):
-                    pair, first, name, done = (a, b), held, node, False
-                elif node != name and not done:
-                    both = np.sort(np.concatenate([unpacked(first), unpacked(held)]))
-                    common = int((both[1:] == both[:-1]).sum())
-                    done = True
-                    if 100 * common >= percent * (len(both) - common):
-                        links.append(pair)
+            for a, node, held in zip(*(batch[name].to_pylist() for name in ("a", "node", "elements")), strict=True):
+                if a == node:
+                    owner, own = a, unpacked(held)
+                    continue
+                if a != owner:
+                    raise ValueError(f"set {a} is missing: the texts changed while they were read")
+                both = np.sort(np.concatenate([own, unpacked(held)]))
+                common = int((both[1:] == both[:-1]).sum())
+                if 100 * common >= percent * (len(both) - common):
+                    links.append((a, node))
             yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     held = sides.join(sets_of(docs, sides.select("node").distinct(), packed), "node")
-    by_pair = held.repartition("a", "b").sortWithinPartitions("a", "b", "node")
-    return written(by_pair.select("a", "b", "node", "elements").mapInArrow(compare, "a long, b long"), "links")
+    by_pair = held.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
+    return written(by_pair.select("a", "node", "elements").mapInArrow(compare, "a long, b long"), "links")
 
 
 def pivot_pairs(posted: DataFrame, percent: int) -> DataFrame:
@@ -178,7 +183,11 @@ def pivot_pairs(posted: DataFrame, percent: int) -> DataFrame:
 
 def open_pairs(docs: DataFrame, posted: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different ``groups`` (node, component) that signature trees of their blocks can't rule out."""
-    grouped = posted.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    # Sets without a neighbour of similar size in the block have no partner there.
+    near = (F.lag("size").over(by_size) * 100 >= F.col("size") * percent) | (F.col("size") * 100 >= F.lead("size").over(by_size) * percent)
+    paired = posted.withColumn("near", near).where("near").drop("near")
+    grouped = written(paired.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped-postings")
     blocks = grouped.groupBy("shingle").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("sets"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
     )

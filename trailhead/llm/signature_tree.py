@@ -17,9 +17,9 @@ LEAST_WORDS = 2
 
 
 def signature(elements: np.ndarray) -> bytes:
-    """A bitmap of at least four bits an element, its length a power of two."""
+    """A bitmap of at least eight bits an element, its length a power of two."""
     words = LEAST_WORDS
-    while words * 16 < len(elements):
+    while words * 8 < len(elements):
         words *= 2
     bits = np.zeros(words * 64, np.uint8)
     bits[(elements % np.uint64(words * 64)).astype(np.int64)] = 1
