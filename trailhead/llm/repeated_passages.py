@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trailhead.llm.repeat_sketch import repeated_keys
-from trailhead.llm.shared_files import table, written
+from trailhead.llm.shared_files import table
 from trailhead.llm.word_hashes import Words, gram_hashes, hashed_words
 
 WINDOW_WORDS = 20
@@ -73,23 +74,29 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "d
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
+            found = [np.zeros((3, 0), np.int64)]
             for words in hashed_words(batch["text"]):
                 starts, least, _ = representatives(words, window)
                 starts = starts[sketch.may_repeat(least)]
                 hashes, at = gram_hashes(words, window)
                 text = np.searchsorted(words.first, starts, "right") - 1
-                yield pa.record_batch(
-                    {
-                        "window": pa.array(hashes[np.searchsorted(at, starts)].view(np.int64)),
-                        "id": pa.array(ids[words.first_text + text]),
-                        "at": pa.array((starts - words.first[text]).astype(np.int32)),
-                    }
-                )
-
-    windows = written(named.mapInArrow(suspects, "window long, id long, at int"), "suspected-windows")
-    first = windows.groupBy("window").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first, "window").where(F.struct("id", "at") > F.col("first"))
-    removed = later.groupBy("id").agg(F.collect_list("at").alias("removed"))
+                hashes = hashes[np.searchsorted(at, starts)].view(np.int64)
+                found.append(np.stack([hashes, ids[words.first_text + text], starts - words.first[text]]))
+            hashes, owners, at = np.concatenate(found, axis=1)
+            order = np.lexsort((at, owners, hashes))
+            hashes, owners, at = hashes[order], owners[order], at[order]
+            again = np.zeros(len(hashes), bool)
+            same = hashes[1:] == hashes[:-1]
+            again[1:] = same & ((owners[1:] != owners[:-1]) | (at[1:] != at[:-1]))
+            yield pa.record_batch(
+                {"window": pa.array(hashes), "id": pa.array(owners), "at": pa.array(at.astype(np.int32)), "again": pa.array(again)}
+            )
+
+    windows = named.mapInArrow(suspects, "window long, id long, at int, again boolean")
+    # What a batch saw before is settled there, so a window that all texts share comes once from each batch.
+    earlier = F.min(F.struct("id", "at")).over(Window.partitionBy("window"))
+    later = windows.where("not again").withColumn("first", earlier).where(F.struct("id", "at") > F.col("first"))
+    removed = windows.where("again").select("id", "at").union(later.select("id", "at")).groupBy("id").agg(F.collect_list("at").alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
