@@ -29,8 +29,10 @@ SIMILAR_PERCENT = 80
 WIDESPREAD_IN_BATCH, WIDESPREAD = 3, 100
 #: log2 of the cells in which widespread shingles are marked; others on the same cell go last too.
 MARK_BITS = 24
-#: Pivots of each block that its documents are first compared with.
+#: Pivots of each block that its documents are compared with in one turn.
 PIVOTS = 2
+#: Turns with pivots end when one links fewer than one in so many sets.
+FEW_LINKS = 200
 #: Sets in one tree, about; larger blocks are split, and their parts compared two by two.
 TREE_SETS = 2_048
 #: Parts into which the partners of one set are dealt when pairs are compared.
@@ -165,14 +167,19 @@ def similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return written(by_pair.select("a", "node", "elements").mapInArrow(compare, "a long, b long"), "links")
 
 
-def pivot_pairs(posted: DataFrame, percent: int) -> DataFrame:
-    """Each node with pivots of its blocks, if they share many of their first shingles."""
+def pivot_pairs(posted: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """Nodes with pivots of their blocks in other ``groups``, if they share many of their first shingles."""
+    if groups is None:
+        posted = posted.withColumn("component", F.col("node"))
+    else:
+        posted = posted.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     pivots = posted.groupBy("shingle").agg(
-        F.array_distinct(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(PIVOTS)])).alias("pivots"),
-        F.min("node").alias("least"),
-        F.max("node").alias("most"),
+        *[F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn * PIVOTS + i))).alias(f"pivot_{i}") for i in range(PIVOTS)],
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
     )
-    met = posted.join(pivots.where("least <> most"), "shingle").select("node", "size", F.explode("pivots").alias("pivot")).where("node <> pivot")
+    pivots = pivots.where("least <> most").select("shingle", F.explode(F.array(*[f"pivot_{i}" for i in range(PIVOTS)])).alias("pivot")).distinct()
+    met = posted.join(pivots, "shingle").where("component <> pivot.component").select("node", "size", F.col("pivot.node").alias("pivot"))
     many = F.col("shared") * 200 >= F.col("size") * (100 - percent)
     return (
         met.groupBy("node", "size", "pivot").agg(F.count("*").alias("shared")).where(many)
@@ -181,6 +188,20 @@ def pivot_pairs(posted: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def pivot_links(docs: DataFrame, posted: DataFrame, percent: int) -> DataFrame:
+    """Links found by comparing nodes with pivots, with new pivots for as long as a turn finds many.
+
+    Each link joins two groups, so the turns end. What they leave apart, the trees compare.
+    """
+    links, groups, turn = None, None, 0
+    while True:
+        found = similar(docs, pivot_pairs(posted, groups, turn, percent), percent)
+        links = found if links is None else links.union(found)
+        groups, turn = components(links), turn + 1
+        if found.count() * FEW_LINKS <= posted.select("node").distinct().count():
+            return links
+
+
 def open_pairs(docs: DataFrame, posted: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different ``groups`` (node, component) that signature trees of their blocks can't rule out."""
     by_size = Window.partitionBy("shingle").orderBy("size")
@@ -263,7 +284,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named = written(rows.mapInArrow(name, "id long, node long, size long"), "named-sets")
     posted = postings(texts, percent)
-    links = similar(texts, pivot_pairs(posted, percent), percent)
+    links = pivot_links(texts, posted, percent)
     more = similar(texts, open_pairs(texts, posted, components(links), percent), percent)
     joined = components(links.union(more))
     grouped = named.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
