@@ -185,7 +185,7 @@ def gradients(
 
 
 def train(
-    vocabulary: Vocabulary, windows: np.ndarray, labels: np.ndarray, epochs: int, batch: int = 96, rate: float = 0.01, seed: int = 7
+    vocabulary: Vocabulary, windows: np.ndarray, labels: np.ndarray, epochs: int, batch: int, rate: float = 0.01, seed: int = 7
 ) -> dict[str, np.ndarray]:
     """Parameters fitted to full ``windows`` by Adam, with a falling rate."""
     rng = np.random.default_rng(seed)

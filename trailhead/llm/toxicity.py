@@ -22,6 +22,9 @@ TRAINING_DOCUMENTS = 2_000
 #: Windows of one training document, at most.
 TRAINING_WINDOWS = 4
 EPOCHS = 4
+#: Training steps at least; a small sample is read more often.
+TRAINING_STEPS = 160
+BATCH_WINDOWS = 96
 TOXIC_SCORE = 0.7
 
 #: White space and ASCII punctuation.
@@ -101,7 +104,9 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Model:
         of.append(block.text[chosen])
         base += len(block.vocabulary.words)
     vocabulary = Vocabulary(*(np.concatenate(parts) for parts in zip(*vocabularies, strict=True)))
-    parameters = train(vocabulary, np.concatenate(windows), labels[np.concatenate(of)], EPOCHS, seed=seed)
+    rows = np.concatenate(windows)
+    epochs = max(EPOCHS, -(-TRAINING_STEPS * BATCH_WINDOWS // len(rows)))
+    parameters = train(vocabulary, rows, labels[np.concatenate(of)], epochs, BATCH_WINDOWS, seed=seed)
     return Model(parameters, logistic_weights(document_features(parameters, texts), labels))
 
 
