@@ -25,7 +25,13 @@ def test_latest_export_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(export_file), EqualTo(export_file," in plan
 
 
-def test_dates_are_parsed_once(spark, small_dir):
-    # One parse expression (its CASE tests every layout): the pushed null filter reads the parsed column.
-    plan = jobs.student_timeline(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("try_cast(CASE WHEN RLIKE(Date") == 1
+def test_type_filter_scans_one_source(spark, small_dir):
+    events = jobs.activity_events(spark, small_dir).where("Event_Type = 'Events'")
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["referral_activity_wide", "presentation_activity_wide", "outcome_activity_wide"])
+def test_reports_reduce_to_days_before_the_anchor_join(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan

@@ -55,3 +55,16 @@ def test_stream_counts_equal_batch(spark, split_exports, tmp_path):
     assert daily.groupBy().sum("rows").first()[0] == jobs.activity_events(spark, split_exports).where("event_time IS NOT NULL").count()
     wide = streams.referral_followup_stream(spark, split_exports, str(tmp_path / "r"))
     assert rows(wide) == rows(jobs.referral_activity_wide(spark, split_exports))
+
+
+def test_latest_export_without_usable_rows_leaves_none(spark, split_exports, tmp_path):
+    # A made-up newest export whose only date can't be read.
+    path = f"{split_exports}/logins.parquet"
+    newest = pd.read_parquet(path).head(1).assign(Date="TBD", export_file="logins_2999-01-01.csv")
+    newest.to_parquet(f"{path}/part-9.parquet", index=False)
+    want = jobs.student_timeline(spark, split_exports)
+    assert want.where("Event_Type = 'Logins'").count() == 0
+    assert rows(streams.timeline_stream(spark, split_exports, str(tmp_path / "t"))) == rows(want)
+    assert streams.login_hourly_windows_stream(spark, split_exports, str(tmp_path / "h")).count() == 0
+    daily = streams.activity_daily_counts_stream(spark, split_exports, str(tmp_path / "d"))
+    assert daily.where("Event_Type = 'Logins'").count() == 0

@@ -37,14 +37,14 @@ class DateLayout:
     month_name: bool = False
 
 
-ISO_DATETIME = DateLayout("yyyy-MM-dd HH:mm:ss", r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$", "$1 $2", has_time=True)
-ISO_T_DATETIME = DateLayout("yyyy-MM-ddTHH:mm:ss", r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})$", "$1 $2", has_time=True)
-US_DATETIME = DateLayout("M/d/yyyy H:mm", r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", "$3-$1-$2 $4:$5:00", has_time=True)
-US_DATE = DateLayout("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2 00:00:00")
-COMPACT_DATE = DateLayout("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 00:00:00")
-MONTH_NAME_DATE = DateLayout("MMM d yyyy", r"^([A-Za-z]{3}) (\d{1,2}) (\d{4})$", "$3-{month}-$2 00:00:00", month_name=True)
-ISO_MINUTE = DateLayout("yyyy-MM-dd HH:mm", r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2})$", "$1 $2:00", has_time=True)
-MONTH_NAME_DAY2 = DateLayout("MMM dd yyyy", r"^([A-Za-z]{3}) (\d{2}) (\d{4})$", "$3-{month}-$2 00:00:00", month_name=True)
+ISO_DATETIME = DateLayout("yyyy-MM-dd HH:mm:ss", r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})\z", "$1 $2", has_time=True)
+ISO_T_DATETIME = DateLayout("yyyy-MM-ddTHH:mm:ss", r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})\z", "$1 $2", has_time=True)
+US_DATETIME = DateLayout("M/d/yyyy H:mm", r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z", "$3-$1-$2 $4:$5:00", has_time=True)
+US_DATE = DateLayout("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", "$3-$1-$2 00:00:00")
+COMPACT_DATE = DateLayout("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3 00:00:00")
+MONTH_NAME_DATE = DateLayout("MMM d yyyy", r"^([A-Za-z]{3}) (\d{1,2}) (\d{4})\z", "$3-{month}-$2 00:00:00", month_name=True)
+ISO_MINUTE = DateLayout("yyyy-MM-dd HH:mm", r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2})\z", "$1 $2:00", has_time=True)
+MONTH_NAME_DAY2 = DateLayout("MMM dd yyyy", r"^([A-Za-z]{3}) (\d{2}) (\d{4})\z", "$3-{month}-$2 00:00:00", month_name=True)
 
 # The layouts of activity export dates, tried in this order.
 ACTIVITY_LAYOUTS = (ISO_DATETIME, ISO_T_DATETIME, US_DATETIME, US_DATE, COMPACT_DATE, MONTH_NAME_DATE)
@@ -56,7 +56,7 @@ def _month_number(c: Column) -> Column:
 
 
 def _canonical(c: Column, layout: DateLayout) -> Column:
-    if layout.canonical == "$1 $2" and layout.regex.startswith(r"^(\d{4}-\d{2}-\d{2})") and layout.regex.endswith(r"(\d{2}:\d{2}:\d{2})$"):
+    if layout.canonical == "$1 $2" and layout.regex.startswith(r"^(\d{4}-\d{2}-\d{2})") and layout.regex.endswith(r"(\d{2}:\d{2}:\d{2})\z"):
         return c  # already ISO; the cast reads both separators
     if layout.month_name:
         before, after = layout.canonical.split("{month}")

@@ -39,11 +39,15 @@ def nullify_tokens(df: DataFrame, columns=None, tokens=MISSING_TOKENS) -> DataFr
     return df.withColumns({c: null_if_token(F.col(c), tokens, listed) for c in targets})
 
 
+#: White space that is removed around emails and names.
+AROUND = " \t\n\x0b\f\r"
+
+
 def email_key(c: Column) -> Column:
-    """Normal form of an email: surrounding spaces removed, lower case."""
-    return F.lower(F.trim(c))
+    """Normal form of an email: surrounding white space removed, lower case."""
+    return F.lower(F.btrim(c, F.lit(AROUND)))
 
 
 def event_name_key(c: Column) -> Column:
-    """Normal form of an event name: surrounding spaces removed, lower case."""
-    return F.lower(F.trim(c))
+    """Normal form of an event name: surrounding white space removed, lower case."""
+    return F.lower(F.btrim(c, F.lit(AROUND)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailhead.plans import approximate, engagement, identity, outcome, presentation, quality, referral, sequences
 from trailhead.plans import timeline as tl
 from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_rows as _latest_rows, load_sources, stack_exports, type_events
-from trailhead.sources.tables import read_table, spread
+from trailhead.sources.tables import read_table
 
 # Reporting year of the presentation cohorts; control terms run from fall 2022 to it.
 AS_OF_YEAR = 2025
@@ -86,8 +86,8 @@ def enrollment_term_codes(spark: SparkSession, folder: str) -> DataFrame:
 # Referral report
 
 
-def _anchors(spark, folder):
-    return referral.referral_anchors(referral.read_referrals(spark, folder))
+def _anchors(spark, folder, keep_undated=False):
+    return referral.referral_anchors(referral.read_referrals(spark, folder), keep_undated)
 
 
 def _followups(spark, folder):
@@ -111,7 +111,7 @@ def referral_followup_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def referral_activity_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct active days per type after each email's latest completed referral."""
-    anchors = _anchors(spark, folder)
+    anchors = _anchors(spark, folder, keep_undated=True)
     return referral.activity_wide(anchors, referral.followup_days(anchors, _timeline(spark, folder)))
 
 
@@ -122,7 +122,7 @@ def referral_activity_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def referral_activity_filled(spark: SparkSession, folder: str) -> DataFrame:
     """The referral report with zeros and the anchor term for emails with no later activity."""
-    anchors = _anchors(spark, folder)
+    anchors = _anchors(spark, folder, keep_undated=True)
     return referral.activity_wide(anchors, referral.followup_days(anchors, _timeline(spark, folder)), fill_zero=True)
 
 
@@ -369,8 +369,8 @@ def approx_heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of every export of every source, spread over all cores when the scans are few."""
-    return spread(stack_exports(load_sources(spark, folder)), "all_exports", keys=["source", "Student_ID", "Date"])
+    """Rows of every export of every source."""
+    return stack_exports(load_sources(spark, folder))
 
 
 

@@ -27,7 +27,7 @@ def report_bundle(spark: SparkSession, folder: str, out: str, reports=REPORTS, a
 
     outputs: dict[str, DataFrame] = {"timeline": tl.as_timeline(timeline)}
     if "referral" in reports:
-        anchors = referral.referral_anchors(referral.read_referrals(spark, folder))
+        anchors = referral.referral_anchors(referral.read_referrals(spark, folder), keep_undated=True)
         wide = referral.activity_wide(anchors, referral.followup_days(anchors, timeline))
         outputs["referral_agg"] = wide
         outputs["referral_melt"] = referral.activity_long(wide)

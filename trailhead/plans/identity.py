@@ -37,11 +37,11 @@ def links(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node key of each node's connected component."""
     both = checkpointed(edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
     labels = checkpointed(both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node"))
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among neighbours.
         seen = both.join(labels, both["v"] == labels["node"]).groupBy(both["u"].alias("node")).agg(F.min("label").alias("nb"))
         step = labels.join(seen, "node", "left").select("node", F.least("label", F.coalesce("nb", "label")).alias("label"))
@@ -53,8 +53,7 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         changed = hop.join(labels, "node").where(hop["label"] != labels["label"]).limit(1).count()
         labels = hop
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def identity_components(tables: list[DataFrame]) -> DataFrame:

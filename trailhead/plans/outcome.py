@@ -107,9 +107,9 @@ def weighted_prior_days(timeline: DataFrame, responses: DataFrame) -> DataFrame:
     # Only students who responded can have prior activity; other accounts never reach the window.
     responders = resp.select("Student_ID").distinct()
     days = (
-        timeline.join(responders, "Student_ID", "left_semi")
-        .groupBy("Student_ID", "Event_Type", "college_year", "fg", F.to_date("Date", "yyyyMMdd").alias("day"))
+        timeline.groupBy("Student_ID", "Event_Type", "college_year", "fg", F.to_date("Date", "yyyyMMdd").alias("day"))
         .agg(F.count("*").alias("n"))
+        .join(responders, "Student_ID")
     )
     ev = days.select(
         "Student_ID", "Event_Type", "college_year", "fg", "n",

@@ -94,8 +94,8 @@ def activity_wide(members: DataFrame, timeline: DataFrame, keep_inactive: bool =
     Members without counted activity, or with a null program or major, are
     left out unless ``keep_inactive``; then they appear with zero counts.
     """
-    # Only members' rows are reduced to days: cut the timeline to cohort ids first.
-    days = student_type_days(timeline.join(members.select("Student_ID"), "Student_ID", "left_semi"))
+    # Days before the join: a shared account then brings its days and not all of its rows.
+    days = student_type_days(timeline)
     joined = members.join(days, "Student_ID", "left" if keep_inactive else "inner")
     in_window = F.col("anchor_day").isNull() | (F.col("day") >= F.col("anchor_day"))
     counted = F.when(in_window, F.col("n"))

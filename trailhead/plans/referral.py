@@ -36,11 +36,15 @@ def completed_referrals(referrals: DataFrame) -> DataFrame:
     )
 
 
-def referral_anchors(referrals: DataFrame) -> DataFrame:
-    """Latest completed referral day per exact email, with its half-year ``Term``."""
+def referral_anchors(referrals: DataFrame, keep_undated: bool = False) -> DataFrame:
+    """Latest completed referral day per exact email, with its half-year ``Term``.
+
+    An email none of whose completed referrals has a readable date is left
+    out, or kept with a null day and term when ``keep_undated``.
+    """
     latest = (
         completed_referrals(referrals)
-        .where(F.col("referral_day").isNotNull())
+        .where(F.lit(keep_undated) | F.col("referral_day").isNotNull())
         .groupBy("Email")
         .agg(F.max("referral_day").alias("referral_day"))
     )
@@ -75,10 +79,10 @@ def email_active_days(timeline: DataFrame) -> DataFrame:
 def followup_days(anchors: DataFrame, timeline: DataFrame) -> DataFrame:
     """Each distinct day and type on which an anchored email was active strictly after its anchor.
 
-    The timeline is first cut to anchored emails (a semi join on the small
-    anchor table), so only their rows are reduced to distinct days.
+    The timeline is reduced to distinct days before the join, so an email that
+    many people share brings days and not all of its rows.
     """
-    days = email_active_days(timeline.join(anchors.select("Email"), "Email", "left_semi"))
+    days = email_active_days(timeline)
     joined = anchors.join(days, "Email").where(F.col("engagement_day") > F.col("referral_day"))
     return joined.select("Email", "Term", "referral_day", "Event_Type", "engagement_day")
 

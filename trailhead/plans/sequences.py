@@ -54,13 +54,17 @@ def stationary_mix(transition_counts: DataFrame, tolerance: float = 1e-12, max_s
         sq = x.join(y, F.col("x.b") == F.col("y.a")).groupBy(F.col("x.a").alias("a"), F.col("y.b").alias("b")).agg(
             F.sum(F.col("x.p") * F.col("y.p")).alias("p")
         )
-        sq = checkpointed(sq)
+        # Rows stay shares of one: rounding errors would otherwise double with each squaring.
+        total = sq.groupBy("a").agg(F.sum("p").alias("total"))
+        sq = checkpointed(sq.join(total, "a").select("a", "b", (F.col("p") / F.col("total")).alias("p")))
         diff = sq.join(m, ["a", "b"], "full").select(
             F.max(F.abs(F.coalesce(sq["p"], F.lit(0.0)) - F.coalesce(m["p"], F.lit(0.0)))).alias("d")
         ).first()["d"]
         m = sq
-        if diff is not None and diff < tolerance:
+        if diff is None or diff < tolerance:
             break
+    else:
+        raise RuntimeError(f"the mix still changes after {max_squarings} squarings")
     n = types.count()
     share = m.groupBy(F.col("b").alias("Event_Type")).agg((F.sum("p") / F.lit(float(n))).alias("share"))
     return types.select(F.col("s").alias("Event_Type")).join(share, "Event_Type", "left").select(

@@ -8,7 +8,6 @@ one whose ``export_file`` name is greatest as text.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.functions.dates import with_wall_clock
-from trailhead.sources.tables import read_table, require_columns, spread
+from trailhead.sources.tables import read_table, require_columns
 
 
 @dataclass(frozen=True)
@@ -85,10 +84,8 @@ def latest_export_names(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES)
 def latest_export_rows(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES) -> DataFrame:
     """Rows of each source's latest export, repeats kept, with ``source`` naming the table.
 
-    The export name is a literal filter that reaches each Parquet scan. When
-    the scans together arrive in fewer splits than there are cores, the
-    stacked rows are spread once (see :func:`spread`), so parsing runs on
-    every core and is compiled once for all sources.
+    The export name is a literal filter that reaches each Parquet scan, and so
+    is the source: a later filter on it leaves the other scans out.
     """
     latest = latest_export_names(tables, sources)
     parts = []
@@ -101,7 +98,7 @@ def latest_export_rows(tables: dict[str, DataFrame], sources=ACTIVITY_SOURCES) -
                 F.lit(latest[s.table]).cast("string").alias("export_file"),
             )
         )
-    return spread(reduce(DataFrame.unionByName, parts), "latest_export_rows", keys=["source", "Student_ID", "Date"])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def type_events(rows: DataFrame, sources=ACTIVITY_SOURCES) -> DataFrame:
@@ -109,22 +106,14 @@ def type_events(rows: DataFrame, sources=ACTIVITY_SOURCES) -> DataFrame:
 
     Adds ``Event_Type`` from the source, the wall-clock ``event_time`` of
     ``Date`` (null when it does not parse), and its ``Year`` and ``Month``.
-    The parsed rows are counted as an observed metric (rows and unparseable
-    dates); filters placed later stay above that point, so they read the
-    parsed column instead of parsing the text a second time.
     """
     types = F.create_map(*[F.lit(x) for s in sources for x in (s.table, s.event_type)])
-    typed = (
+    return (
         with_wall_clock(rows, "Date", "event_time")
         .withColumn("Event_Type", F.element_at(types, F.col("source")))
         .withColumn("Year", F.year("event_time"))
         .withColumn("Month", F.month("event_time"))
     )
-    return typed.observe(
-        f"parsed_events_{uuid.uuid4().hex[:8]}",
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("event_time").isNull()).alias("bad_dates"),
-    )
 
 
 def activity_events(spark: SparkSession, folder: str, sources=ACTIVITY_SOURCES) -> DataFrame:

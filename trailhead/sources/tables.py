@@ -7,7 +7,6 @@ files are read with an all-string schema and no type inference.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,27 +30,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, label: str, keys=None) -> DataFrame:
-    """``df`` spread over all cores when its scan arrives in fewer splits than there are cores.
-
-    A file written as one row group is read by one task, which would then do
-    all the per-row parsing alone. Large inputs arrive in many splits and are
-    returned unchanged, so no shuffle is added where the scan already fills
-    the cluster. The rows are counted as observed metric ``label`` on the
-    way, after the spread; filters placed later stay above that point and so
-    run on the spread rows instead of being pushed back into the single scan
-    task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Hashing rows (or ``keys``) is deterministic on retry without the sort a
-    # round-robin repartition needs, and spreads even one account's rows when
-    # the keys include a date.
-    spread_rows = df.repartition(cores, *[F.col(f"`{c}`") for c in (keys or df.columns)])
-    return spread_rows.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
-
-
 def read_csv(spark: SparkSession, path: str, columns=None, multiline: bool = False) -> DataFrame:
     """A headered CSV file as all-string columns.
 
@@ -65,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, columns=None, multiline: bool = Fal
     else:
         reader = reader.option("inferSchema", False)
     df = reader.csv(path)
-    return df.select([F.col(c).cast("string") for c in df.columns])
+    return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
 def write_csv(df: DataFrame, path: str) -> str:

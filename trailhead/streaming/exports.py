@@ -19,7 +19,7 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{base[:-1]}[t]"  # a glob that matches the one file
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Table ``name`` of ``folder`` as a stream of its files, oldest first."""
     path = table_path(spark, folder, name)
     schema = spark.read.parquet(path).schema
@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     )
 
 
-def stream_exports(spark: SparkSession, folder: str, sources=ACTIVITY_SOURCES, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_exports(spark: SparkSession, folder: str, sources=ACTIVITY_SOURCES, max_files_per_trigger: int = 1000) -> DataFrame:
     """The five activity exports as one stream with ``source`` naming the table."""
     parts = []
     for s in sources:
@@ -41,9 +41,25 @@ def stream_exports(spark: SparkSession, folder: str, sources=ACTIVITY_SOURCES, m
     return reduce(DataFrame.unionByName, parts)
 
 
-def latest_per_source(rows: DataFrame) -> DataFrame:
-    """Rows whose ``export_file`` is the greatest of their ``source``."""
-    latest = rows.groupBy("source").agg(F.max("export_file").alias("_latest"))
+def record_exports(spark: SparkSession, folder: str, work: str, sources=ACTIVITY_SOURCES) -> DataFrame:
+    """Names of all exports that have arrived, kept under ``work`` before any row is filtered."""
+    names = stream_exports(spark, folder, sources).select("source", "export_file").dropDuplicates()
+    query = (
+        names.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/_names_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work}/export_names")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/export_names")
+
+
+def latest_per_source(rows: DataFrame, exports: DataFrame) -> DataFrame:
+    """Rows of each source's latest export among ``exports`` (source, export_file).
+
+    A latest export without usable rows leaves its source without rows.
+    """
+    latest = exports.groupBy("source").agg(F.max("export_file").alias("_latest"))
     return rows.join(
         F.broadcast(latest), (rows["source"] == latest["source"]) & (rows["export_file"] == latest["_latest"]), "left_semi"
     )
@@ -71,4 +87,4 @@ def merge_exports(spark: SparkSession, folder: str, store: str, checkpoint: str,
 def current_activity(spark: SparkSession, store: str) -> DataFrame:
     """The store's rows of each source's latest export, repeats kept."""
     rows = spark.read.parquet(store)
-    return latest_per_source(rows).select("source", *EXPORT_COLUMNS)
+    return latest_per_source(rows, rows).select("source", *EXPORT_COLUMNS)

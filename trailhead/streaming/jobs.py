@@ -17,7 +17,7 @@ from trailhead.plans import referral
 from trailhead.plans import timeline as tl
 from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_names, load_sources, type_events
 from trailhead.streaming.commits import committed_rows, write_batch
-from trailhead.streaming.exports import current_activity, latest_per_source, merge_exports, stream_exports, stream_table
+from trailhead.streaming.exports import current_activity, latest_per_source, merge_exports, record_exports, stream_exports, stream_table
 
 
 
@@ -55,6 +55,7 @@ def run_timeline_stream(spark: SparkSession, folder: str, work: str, once: bool
     Late rows (older event dates) are joined like any other; nothing is
     dropped, because the join is stateless.
     """
+    record_exports(spark, folder, work)
     rows = _stream_timeline_rows(spark, folder, stream_exports(spark, folder))
     query = (
         rows.writeStream.format("parquet")
@@ -69,7 +70,7 @@ def run_timeline_stream(spark: SparkSession, folder: str, work: str, once: bool
 def current_timeline(spark: SparkSession, work: str) -> DataFrame:
     """Timeline rows of each source's latest export, from the streamed store."""
     rows = spark.read.parquet(f"{work}/timeline")
-    return latest_per_source(rows).select(*tl.TIMELINE_COLUMNS)
+    return latest_per_source(rows, spark.read.parquet(f"{work}/export_names")).select(*tl.TIMELINE_COLUMNS)
 
 
 def timeline_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
@@ -139,7 +140,7 @@ def activity_daily_counts_stream(spark: SparkSession, folder: str, work: str) ->
         )
 
     _partials(spark, folder, work, [s.table for s in ACTIVITY_SOURCES], aggregate)
-    parts = latest_per_source(committed_rows(spark, f"{work}/partials"))
+    parts = latest_per_source(committed_rows(spark, f"{work}/partials"), record_exports(spark, folder, work))
     per_student = parts.groupBy("day", "Event_Type", "Student_ID").agg(F.sum("n").alias("n"))
     return per_student.groupBy("day", "Event_Type").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count("Student_ID").alias("students")
@@ -157,7 +158,8 @@ def login_hourly_windows_stream(spark: SparkSession, folder: str, work: str) ->
         )
 
     _partials(spark, folder, work, ["logins"], aggregate)
-    parts = latest_per_source(committed_rows(spark, f"{work}/partials"))
+    logins = [s for s in ACTIVITY_SOURCES if s.table == "logins"]
+    parts = latest_per_source(committed_rows(spark, f"{work}/partials"), record_exports(spark, folder, work, logins))
     per_account = parts.groupBy("window_start", "Student_ID").agg(F.sum("n").alias("n"))
     return per_account.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("logins"), F.count("Student_ID").alias("accounts")
@@ -180,6 +182,6 @@ def referral_followup_stream(spark: SparkSession, folder: str, work: str) -> Dat
         .start(f"{work}/referrals")
     )
     query.awaitTermination()
-    anchors = referral.referral_anchors(spark.read.parquet(f"{work}/referrals"))
+    anchors = referral.referral_anchors(spark.read.parquet(f"{work}/referrals"), keep_undated=True)
     timeline = current_timeline(spark, f"{work}/timeline_work")
     return referral.activity_wide(anchors, referral.followup_days(anchors, timeline))
