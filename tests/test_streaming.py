@@ -33,9 +33,16 @@ def rows(df):
 
 
 def test_restart_gives_the_batch_timeline(spark, split_exports, tmp_path):
+    for table in TABLE_OF_TYPE.values():
+        # The latest export comes in two files, so one batch can't take it whole.
+        path = f"{split_exports}/{table}.parquet"
+        newest = pd.read_parquet(path).query("export_file == export_file.max()")
+        newest.to_parquet(f"{path}/part-7.parquet", index=False)
     work = str(tmp_path / "work")
-    got = streams.timeline_restart_after_stop(spark, split_exports, work)
     want = jobs.student_timeline(spark, split_exports)
+    stopped = streams.timeline_restart_after_stop(spark, split_exports, work, max_files_per_trigger=1, restart=False)
+    assert stopped.count() < want.count()
+    got = streams.timeline_restart_after_stop(spark, split_exports, work, max_files_per_trigger=1)
     assert rows(got.select(*want.columns)) == rows(want)
     again = streams.timeline_restart_after_stop(spark, split_exports, work)
     assert again.count() == want.count()

@@ -3,7 +3,9 @@
 Input tables are Parquet files named after the exports: ``enrollment``,
 ``logins``, ``applications``, ``appointments``, ``career_fairs``,
 ``event_attendance``, ``referrals``, ``presentation_attendance`` and
-``outcome_survey``. Each job returns a DataFrame; nothing is collected.
+``outcome_survey``. Each job returns a DataFrame; nothing is collected. The
+timeline and the cohort reports are also stored, the reports as headered CSV,
+in a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailhead.plans import approximate, engagement, identity, outcome, presentation, quality, referral, sequences
 from trailhead.plans import timeline as tl
+from trailhead.plans.lineage import work_dir
 from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_rows as _latest_rows, load_sources, stack_exports, type_events
-from trailhead.sources.tables import read_table
+from trailhead.sources.tables import read_table, stored_csv
 
 # Reporting year of the presentation cohorts; control terms run from fall 2022 to it.
 AS_OF_YEAR = 2025
@@ -59,8 +62,9 @@ def event_term_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def student_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Activity events attached to the student's enrollment rows of that term."""
-    return tl.student_timeline(spark, folder)
+    """Activity events attached to the student's enrollment rows of that term, stored in order of student and time."""
+    stored = tl.write_timeline(_timeline(spark, folder), work_dir(spark, "student_timeline"))
+    return tl.as_timeline(spark.read.parquet(stored))
 
 
 def timeline_unique_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,12 +116,12 @@ def referral_followup_days(spark: SparkSession, folder: str) -> DataFrame:
 def referral_activity_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct active days per type after each email's latest completed referral."""
     anchors = _anchors(spark, folder, keep_undated=True)
-    return referral.activity_wide(anchors, referral.followup_days(anchors, _timeline(spark, folder)))
+    return stored_csv(referral.activity_wide(anchors, referral.followup_days(anchors, _timeline(spark, folder))), work_dir(spark, "referral_activity_wide"))
 
 
 def referral_activity_long(spark: SparkSession, folder: str) -> DataFrame:
     """The referral report melted to one row per email and type."""
-    return referral.activity_long(referral_activity_wide(spark, folder))
+    return stored_csv(referral.activity_long(referral_activity_wide(spark, folder)), work_dir(spark, "referral_activity_long"))
 
 
 def referral_activity_filled(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,12 +174,12 @@ def never_attended_freshmen(spark: SparkSession, folder: str) -> DataFrame:
 
 def presentation_activity_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Activity counts of treated (since first presentation) and control (all time) members."""
-    return presentation.activity_wide(_cohorts(spark, folder), _timeline(spark, folder))
+    return stored_csv(presentation.activity_wide(_cohorts(spark, folder), _timeline(spark, folder)), work_dir(spark, "presentation_activity_wide"))
 
 
 def presentation_activity_long(spark: SparkSession, folder: str) -> DataFrame:
     """The presentation report melted to one row per member, cohort and type."""
-    return presentation.activity_long(presentation_activity_wide(spark, folder))
+    return stored_csv(presentation.activity_long(presentation_activity_wide(spark, folder)), work_dir(spark, "presentation_activity_long"))
 
 
 def presentation_activity_all_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,12 +216,12 @@ def events_before_response(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_activity_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Prior activity by type and class year of surveyed undergraduates, with totals and success flag."""
-    return outcome.outcome_report(_typed_survey(spark, folder), _timeline(spark, folder))
+    return stored_csv(outcome.outcome_report(_typed_survey(spark, folder), _timeline(spark, folder)), work_dir(spark, "outcome_activity_wide"))
 
 
 def outcome_activity_long(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome report melted to one row per student, type and class year."""
-    return outcome.outcome_long(outcome_activity_wide(spark, folder))
+    return stored_csv(outcome.outcome_long(outcome_activity_wide(spark, folder)), work_dir(spark, "outcome_activity_long"))
 
 
 def outcome_activity_one_response(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,8 +414,6 @@ def activity_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     The rejected rows and their counts per source and reason are written under
     a fresh folder of the session's checkpoint folder; the stored rows are returned.
     """
-    from trailhead.plans.lineage import work_dir
-
     rejected = quality.quarantine(_events(spark, folder), tl.read_enrollment(spark, folder))
     return quality.write_quarantine(rejected, work_dir(spark, "activity_ingest_quarantine"))
 
@@ -437,63 +439,56 @@ def referral_student_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Report bundle and streaming jobs (outputs go to a fresh folder under the session's checkpoint folder)
+# Report bundle and streaming jobs. Streams resume from an earlier call's ``work`` folder; without one they start anew
+# in a fresh folder under the session's checkpoint folder.
 
 
 def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Timeline and all cohort reports written as CSV; one row per output with its path and rows."""
     from trailhead.plans.bundle import report_bundle as bundle
-    from trailhead.plans.lineage import work_dir
-
     return bundle(spark, folder, work_dir(spark, "report_bundle"), as_of_year=AS_OF_YEAR)
 
 
-def timeline_stream(spark: SparkSession, folder: str) -> DataFrame:
+def timeline_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The timeline maintained by a stream of arriving export files."""
-    from trailhead.plans.lineage import work_dir
     from trailhead.streaming import jobs as streams
 
-    return streams.timeline_stream(spark, folder, work_dir(spark, "timeline_stream"))
+    return streams.timeline_stream(spark, folder, work or work_dir(spark, "timeline_stream"))
 
 
-def timeline_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+def timeline_restart_after_stop(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The timeline written by a run stopped after one batch and restarted."""
-    from trailhead.plans.lineage import work_dir
     from trailhead.streaming import jobs as streams
 
-    return streams.timeline_restart_after_stop(spark, folder, work_dir(spark, "timeline_restart"))
+    return streams.timeline_restart_after_stop(spark, folder, work or work_dir(spark, "timeline_restart"))
 
 
-def activity_export_merge(spark: SparkSession, folder: str) -> DataFrame:
+def activity_export_merge(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The activity store after merging every arrived export."""
-    from trailhead.plans.lineage import work_dir
     from trailhead.streaming import jobs as streams
 
-    return streams.activity_export_merge(spark, folder, work_dir(spark, "activity_export_merge"))
+    return streams.activity_export_merge(spark, folder, work or work_dir(spark, "activity_export_merge"))
 
 
-def activity_daily_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def activity_daily_counts_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Streaming rows and distinct students per day and type."""
-    from trailhead.plans.lineage import work_dir
     from trailhead.streaming import jobs as streams
 
-    return streams.activity_daily_counts_stream(spark, folder, work_dir(spark, "activity_daily_counts"))
+    return streams.activity_daily_counts_stream(spark, folder, work or work_dir(spark, "activity_daily_counts"))
 
 
-def login_hourly_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
+def login_hourly_windows_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Streaming logins and accounts per hourly window."""
-    from trailhead.plans.lineage import work_dir
     from trailhead.streaming import jobs as streams
 
-    return streams.login_hourly_windows_stream(spark, folder, work_dir(spark, "login_hourly_windows"))
+    return streams.login_hourly_windows_stream(spark, folder, work or work_dir(spark, "login_hourly_windows"))
 
 
-def referral_followup_stream(spark: SparkSession, folder: str) -> DataFrame:
+def referral_followup_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The referral report kept current from streams of referrals and activity."""
-    from trailhead.plans.lineage import work_dir
     from trailhead.streaming import jobs as streams
 
-    return streams.referral_followup_stream(spark, folder, work_dir(spark, "referral_followup_stream"))
+    return streams.referral_followup_stream(spark, folder, work or work_dir(spark, "referral_followup_stream"))
 
 
 # Models and matching

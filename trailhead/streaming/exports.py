@@ -65,26 +65,25 @@ def latest_per_source(rows: DataFrame, exports: DataFrame) -> DataFrame:
     )
 
 
-def merge_exports(spark: SparkSession, folder: str, store: str, checkpoint: str, once: bool = False):
-    """Append newly arrived export files of ``folder`` to the activity store at ``store``.
+def merge_exports(spark: SparkSession, folder: str, history: str, checkpoint: str):
+    """Append newly arrived export files of ``folder`` to the export history at ``history``.
 
-    Files already merged are remembered in ``checkpoint`` and never merged
-    twice. ``once`` processes one micro-batch and stops; otherwise every
-    available file is merged. Returns the finished streaming query.
+    Files already added are remembered in ``checkpoint`` and never added
+    twice. Returns the finished streaming query.
     """
     rows = stream_exports(spark, folder)
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("source")
-        .trigger(**({"once": True} if once else {"availableNow": True}))
-        .start(store)
+        .trigger(availableNow=True)
+        .start(history)
     )
     query.awaitTermination()
     return query
 
 
-def current_activity(spark: SparkSession, store: str) -> DataFrame:
-    """The store's rows of each source's latest export, repeats kept."""
-    rows = spark.read.parquet(store)
+def current_activity(spark: SparkSession, history: str) -> DataFrame:
+    """The history's rows of each source's latest export, repeats kept."""
+    rows = spark.read.parquet(history)
     return latest_per_source(rows, rows).select("source", *EXPORT_COLUMNS)

@@ -7,6 +7,9 @@ processed, and returns the current result as a DataFrame.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from trailhead.functions.dates import day_key
 from trailhead.functions.text import TIMELINE_MISSING_TOKENS, nullify_tokens
 from trailhead.plans import referral
 from trailhead.plans import timeline as tl
-from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_names, load_sources, type_events
+from trailhead.sources.exports import ACTIVITY_SOURCES, EXPORT_COLUMNS, latest_export_names, load_sources, type_events
 from trailhead.streaming.commits import committed_rows, write_batch
 from trailhead.streaming.exports import current_activity, latest_per_source, merge_exports, record_exports, stream_exports, stream_table
 
@@ -79,37 +82,52 @@ def timeline_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     return current_timeline(spark, work)
 
 
-def timeline_restart_after_stop(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stop_after_batch(query) -> None:
+    """Stop a running stream once its first micro-batch is done."""
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.1)
+    failure = query.exception()
+    query.stop()
+    if failure:
+        raise failure
+
+
+def timeline_restart_after_stop(
+    spark: SparkSession, folder: str, work: str, max_files_per_trigger: int = 1000, restart: bool = True
+) -> DataFrame:
     """Build the timeline with a stop after the first micro-batch and a restart that finishes it.
 
+    Without ``restart`` it stays as the stop left it; a later call with the same ``work`` folder goes on.
+
     The latest export of each source is fixed from the inputs first, so the
     written table holds exactly the timeline: the file sink commits each
     micro-batch once, the checkpoint makes the restart resume after the last
     commit, and readers of the sink never see files of an unfinished batch.
     """
     latest = latest_export_names(load_sources(spark, folder))
-    exports = stream_exports(spark, folder)
+    exports = stream_exports(spark, folder, max_files_per_trigger=max_files_per_trigger)
     keep = None
     for s in ACTIVITY_SOURCES:
         cond = (F.col("source") == s.table) & (F.col("export_file") == F.lit(latest[s.table]))
         keep = cond if keep is None else keep | cond
     rows = _stream_timeline_rows(spark, folder, exports.where(keep)).select(*tl.TIMELINE_COLUMNS)
-    for once in (True, False):  # stop after one batch, then restart and finish
-        query = (
-            rows.writeStream.format("parquet")
-            .option("checkpointLocation", f"{work}/_checkpoint")
-            .trigger(**_trigger(once))
-            .start(f"{work}/timeline")
-        )
-        query.awaitTermination()
-    return spark.read.parquet(f"{work}/timeline")
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{work}/_checkpoint")
+    # The next batch would start in a day, so the stop comes between two.
+    stop_after_batch(writer.trigger(processingTime="1 day").start(f"{work}/timeline"))
+    if restart:
+        writer.trigger(availableNow=True).start(f"{work}/timeline").awaitTermination()
+    return spark.read.schema(rows.schema).parquet(f"{work}/timeline")
 
 
 def activity_export_merge(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Merge every arrived export into the activity store (twice, to show it is idempotent) and read it."""
-    for _ in range(2):
-        merge_exports(spark, folder, f"{work}/store", f"{work}/_checkpoint")
-    return current_activity(spark, f"{work}/store")
+    """Merge newly arrived exports and store each source's latest one, without rows of the exports it replaces.
+
+    The store is written anew beside the earlier one, so its readers are not disturbed.
+    """
+    merge_exports(spark, folder, f"{work}/history", f"{work}/_checkpoint")
+    store = f"{work}/store-{uuid.uuid4().hex}"
+    current_activity(spark, f"{work}/history").write.partitionBy("source").parquet(store)
+    return spark.read.parquet(store).select("source", *EXPORT_COLUMNS)
 
 
 def _partials(spark: SparkSession, folder: str, work: str, source_tables, aggregate) -> None:
