@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from handmade import write_tables
@@ -78,3 +79,13 @@ def test_report_bundle_writes_seven_outputs(spark, hand, tmp_path):
     }
     again = {r["output"]: r["rows"] for r in report_bundle(spark, hand, str(tmp_path / "out"), reports=("referral",)).collect()}
     assert again == {"timeline": 9, "referral_agg": 2, "referral_melt": 10}
+
+
+def test_control_programs_stay_as_exported(spark, tmp_path):
+    write_tables(str(tmp_path))
+    path = tmp_path / "enrollment.parquet"
+    student = pd.read_parquet(path).head(1).assign(Student_ID="777", term_code_key="202240", college_year="Freshman")
+    # Made-up second major whose program text looks like a missing value.
+    pd.concat([student.assign(college_program="Zoology"), student.assign(college_program="NA")]).to_parquet(path, index=False)
+    kept = jobs.never_attended_freshmen(spark, str(tmp_path)).where("Student_ID = '777'").collect()
+    assert [row["college_program"] for row in kept] == ["NA"]

@@ -169,7 +169,7 @@ def first_presentation_per_student(spark: SparkSession, folder: str) -> DataFram
 
 def never_attended_freshmen(spark: SparkSession, folder: str) -> DataFrame:
     """Freshmen of eligible terms who never signed in, at their earliest such term."""
-    return presentation.never_attended(tl.enrollment_clean(spark, folder), presentation.read_attendance(spark, folder), AS_OF_YEAR)
+    return presentation.never_attended(tl.read_enrollment(spark, folder), presentation.read_attendance(spark, folder), AS_OF_YEAR)
 
 
 def presentation_activity_wide(spark: SparkSession, folder: str) -> DataFrame:

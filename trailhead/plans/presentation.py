@@ -58,14 +58,14 @@ def control_terms(as_of_year: int, first_year: int = 2022) -> list[str]:
     return eligible_terms(first_year, as_of_year, codes=("40", "10"), exclude=(f"{first_year}10",))
 
 
-def never_attended(enrollment_clean: DataFrame, attendance: DataFrame, as_of_year: int) -> DataFrame:
+def never_attended(enrollment: DataFrame, attendance: DataFrame, as_of_year: int) -> DataFrame:
     """Control cohort: freshmen of eligible terms never seen on a sign-in with an email.
 
     An anti join, not ``NOT IN``: sign-ins without a student id exclude nobody.
     Each student keeps its smallest (term, program, major), nulls last.
     """
     attendees = attendance.where(F.col("Email").isNotNull() & F.col("Student_ID").isNotNull()).select("Student_ID").distinct()
-    freshmen = enrollment_clean.where(
+    freshmen = enrollment.where(
         (F.col("college_year") == "Freshman")
         & F.col("Student_ID").isNotNull()
         & F.col("term_code_key").isin(control_terms(as_of_year))

@@ -7,7 +7,7 @@ from trailhead.plans.sql_fragments import (
 
 FIRST_PRESENTATION_PER_STUDENT_SQL = f"SELECT * FROM ({first_presentation_cte()})"
 
-NEVER_ATTENDED_FRESHMEN_SQL = f"SELECT * FROM ({never_attended_cte()})"
+NEVER_ATTENDED_FRESHMEN_SQL = f"SELECT * FROM ({never_attended_cte('FROM enrollment')})"
 
 ELIGIBLE_CONTROL_TERMS_SQL = f"""
 SELECT v.term_code_key, count(DISTINCT e.Student_ID) AS freshmen

@@ -151,12 +151,12 @@ WHERE rn = 1
 CONTROL_TERMS = ("202240", "202310", "202340", "202410", "202440", "202510", "202540")
 
 
-def never_attended_cte() -> str:
+def never_attended_cte(enrollment: str | None = None) -> str:
     terms = ", ".join(f"'{t}'" for t in CONTROL_TERMS)
     return f"""
 SELECT Student_ID, term_code_key, college_program, college_major FROM (
   SELECT *, row_number() OVER (PARTITION BY Student_ID ORDER BY term_code_key, college_program NULLS LAST, college_major NULLS LAST) AS rn
-  FROM ({clean_enrollment_cte()}) e
+  FROM ({enrollment or clean_enrollment_cte()}) e
   WHERE college_year = 'Freshman' AND Student_ID IS NOT NULL AND term_code_key IN ({terms})
     AND Student_ID NOT IN (SELECT Student_ID FROM presentation_attendance WHERE Email IS NOT NULL AND Student_ID IS NOT NULL))
 WHERE rn = 1
