@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from trailhead.llm import exact_dedup, kd_tree, main_text, mixing, near_duplicates, packing_plan, repeated_passages, secrets, sharding, vector_search
+from trailhead.llm import exact_dedup, kd_tree, main_text, mixing, near_duplicates, packing, packing_plan, repeated_passages, secrets, sharding, vector_search
 from trailhead.llm.secret_rules import ASSIGNMENT, HEX_STRING, trigram_query
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -229,3 +231,22 @@ def test_mix_meets_its_weights(spark):
 )
 def test_empty_tables_give_no_rows(empty, operator):
     assert operator(empty).count() == 0
+
+
+def test_token_ids_match_the_plain_tokenizer():
+    """Texts of odd neighbours: accents after letters, contractions, special tokens, signs beyond ASCII."""
+    rng = random.Random(5)
+    parts = ["a", "T", "h", "I", "'", "s", "re", "LL", ".", ",", "é", "É", "…", "̱", "̇", "̸", "<", "=", "K", "Σ", " ", "\n", " ", "7", "中"]
+    texts = [None, "", " ", *("".join(rng.choices(parts, k=rng.randrange(15))) for _ in range(3000))]
+    special = ["a<|endoftext|>B", "<|ENDOFTEXT|>", "Plain Words."]
+    for batch in (texts, texts + special):
+        tokens = packing.WordTokens(packing.default_vocabulary())
+        plain = tokens.tokenizer.encode_batch([text or "" for text in batch], add_special_tokens=False)
+        assert [ids.tolist() for ids in tokens.texts(pa.array(batch))] == [code.ids for code in plain]
+
+
+def test_forgotten_words_are_learned_again(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 2)
+    tokens = packing.WordTokens(packing.default_vocabulary())
+    first, again = ([ids.tolist() for ids in tokens.texts(pa.array(["one two three four", "two"]))] for _ in range(2))
+    assert first == again and first[1] == first[0][1:2]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trailhead.llm.numbering import numbered
 from trailhead.llm.packing_plan import packing_plan
 from trailhead.llm.shared_files import table, written
-from trailhead.llm.word_hashes import hashed_words
+from trailhead.llm.word_hashes import LOWER, SPACE, Words, byte_hashes, hashed_words
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
@@ -22,37 +22,84 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 
 
+#: Most words whose ids a task remembers.
+KNOWN_WORDS = 1 << 20
+
+ASCII_LETTER = np.zeros(256, bool)
+ASCII_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+#: Digits, punctuation and control characters.
+ASCII_SIGN = ~(ASCII_LETTER | SPACE) & (np.arange(256) < 128)
+#: Signs that never share a token with a letter after them; an apostrophe does, as in "it's".
+PARTING_SIGN = ASCII_SIGN & (np.arange(256) != ord("'"))
+
+
+def word_parts(words: Words) -> Words:
+    """``words`` in small letters, cut where ASCII letters and signs meet: fewer distinct strings, same ids.
+
+    A capital before a byte beyond ASCII stays, since an accent may follow that joins only one of
+    the two cases. Blocks that may hold a special token stay as they are.
+    """
+    data = words.data
+    if b"<|" in data.tobytes():
+        return words
+    data = np.where(np.append(data[1:], np.uint8(0)) < 128, LOWER[data], data)
+    before, after = data[:-1], data[1:]
+    cuts = 1 + np.flatnonzero(ASCII_LETTER[before] & ASCII_SIGN[after] | PARTING_SIGN[before] & ASCII_LETTER[after])
+    # Two texts may meet without white space; that edge is there already.
+    cuts = np.setdiff1d(cuts, words.starts, assume_unique=True)
+    first = words.first + np.searchsorted(cuts, np.append(words.starts, len(data))[words.first])
+    starts, ends = np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+    return Words(words.first_text, first, byte_hashes(data, starts, ends), starts, ends, data)
+
+
 class WordTokens:
-    """Token ids of the distinct words of one batch; the vocabulary never joins words across white space."""
+    """Token ids of texts, from those of their distinct words.
+
+    The vocabulary must ignore case and white space and part letters from other characters.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.hashes = np.zeros(0, np.uint64)
-        self.ids: list[np.ndarray] = []
+        self.model = self.tokenizer.model
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids, self.edges = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, hashes: list[int], texts: list[str]) -> None:
+        """Remembers the ids of new words."""
+        # Small ASCII letters pass normalisation and splitting unchanged.
+        plain = [text.isascii() and text.isalpha() and text.islower() for text in texts]
+        others = [text for text, simple in zip(texts, plain, strict=True) if not simple]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        flat, sizes = [], []
+        for text, simple in zip(texts, plain, strict=True):
+            ids = [token.id for token in self.model.tokenize(text)] if simple else next(encoded).ids
+            flat.extend(ids)
+            sizes.append(len(ids))
+        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes)), strict=True))
+        self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
+        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(sizes, dtype=np.int64)])
 
     def texts(self, batch: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text, without the end id."""
-        known: dict[int, int] = {}
-        flat, bounds = [], [0]
-        for words in hashed_words(batch):
+        for words in map(word_parts, hashed_words(batch)):
+            if len(self.known) > KNOWN_WORDS:
+                self.forget()
             distinct, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-            data = words.data.tobytes()
-            rows = np.fromiter((known.get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
-            fresh = np.flatnonzero(rows < 0)
-            at = where[fresh]
+            keys = distinct.tolist()
+            fresh = [i for i, key in enumerate(keys) if key not in self.known]
+            data, at = words.data.tobytes(), where[fresh]
             texts = [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
-            for row, code in zip(fresh.tolist(), self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                known[int(distinct[row])] = rows[row] = len(bounds) - 1
-                flat.extend(code.ids)
-                bounds.append(len(flat))
-            ids, edges = np.array(flat, np.uint32), np.array(bounds)
-            rows = rows[inverse]
-            sizes = edges[rows + 1] - edges[rows]
+            self.learn([keys[i] for i in fresh], texts)
+            rows = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[inverse]
+            sizes = self.edges[rows + 1] - self.edges[rows]
             ends = np.concatenate([[0], np.cumsum(sizes)])
-            tokens = ids[np.arange(ends[-1]) + np.repeat(edges[rows] - ends[:-1], sizes)]
+            tokens = self.ids[np.arange(ends[-1]) + np.repeat(self.edges[rows] - ends[:-1], sizes)]
             yield from np.split(tokens, ends[words.first[1:-1]])
 
 
