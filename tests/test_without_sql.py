@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from trailhead import jobs
 from trailhead.operators.sequences import sessions, transitions
 from trailhead.plans.identity import identity_components
+from trailhead.plans.matching import matched_controls, with_entry_term
 from trailhead.plans.sequences import stationary_mix
 from trailhead.sources.exports import load_sources
 from trailhead.sources.tables import read_table
@@ -85,10 +88,48 @@ def test_sessions_on_one_busy_account(spark):
 def test_transitions_across_days(spark):
     rows = [("K", dt.datetime(2024, 1, d, h), t) for d, h, t in [(1, 9, "A"), (1, 9, "B"), (1, 23, "A"), (3, 1, "C"), (3, 1, "C"), (9, 5, "A")]]
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, t string")
-    got = Counter((r["from_label"], r["to_label"]) for r in transitions(df, "k", "ts", "t").collect())
+    got = Counter()
+    for r in transitions(df, "k", "ts", "t").collect():
+        got[r["from_label"], r["to_label"]] += r["transitions"]
     assert got == Counter({("A", "B"): 1, ("B", "A"): 1, ("A", "C"): 1, ("C", "A"): 1})
 
 
+def test_transitions_match_a_plain_walk(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice("KLM"), dt.datetime(2024, 1, rng.randint(1, 9), rng.randint(0, 3)), rng.choice("ABC")) for _ in range(400)]
+    want = Counter()
+    for key in "KLM":
+        points = sorted({(ts, t) for k, ts, t in rows if k == key})
+        want.update((key, a[1], b[1]) for a, b in pairwise(points))
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, t string")
+    got = transitions(df, "k", "ts", "t").groupBy("k", "from_label", "to_label").agg(F.sum("transitions"))
+    assert {tuple(r)[:3]: r[3] for r in got.collect()} == dict(want)
+
+
+def test_matched_controls_share_the_entry_term(spark):
+    """One attendee entered as a freshman in fall 2022 and attended later; another was never a freshman."""
+    enrollment = spark.createDataFrame(
+        [
+            ("T", "Junior", "2024", "10"), ("T", "Freshman", "2023", "10"), ("T", "Freshman", "2022", "40"),
+            ("S", "Senior", "2024", "10"),
+        ],
+        "Student_ID string, college_year string, Year string, Term_Code string",
+    )
+    members = "Student_ID string, college_program string, college_major string, term_code_key string"
+    treated = spark.createDataFrame([("T", "P", "M", "202410"), ("S", "P", "M", "202410")], members)
+    controls = spark.createDataFrame(
+        [("C1", "P", "M", "202240"), ("C2", "P", "M", "202240"), ("C3", "P", "M", "202410"), ("C4", "P", "N", "202240")], members
+    )
+    timeline = spark.createDataFrame(
+        [("T", "Logins", "20220831"), ("T", "Logins", "20220901"), ("T", "Events", "20240301"), ("C1", "Logins", "20230101"), ("C3", "Logins", "20240201")],
+        "Student_ID string, Event_Type string, Date string",
+    )
+    got = {r["Student_ID"]: r for r in matched_controls(with_entry_term(treated, enrollment), controls, timeline).collect()}
+    t, s = got["T"], got["S"]
+    assert (t["term_code_key"], t["Logins"], t["Events"], t["matched_controls"], t["control_mean_Logins"]) == ("202240", 1, 1, 2, 0.5)
+    assert (s["term_code_key"], s["matched_controls"], s["control_mean_Logins"]) == (None, 0, None)
+
+
 def test_stationary_mix(spark, odd_dir):
     mix = {r["Event_Type"]: r["share"] for r in jobs.activity_type_stationary_mix(spark, odd_dir).collect()}
     assert abs(sum(mix.values()) - 1) < 1e-9

@@ -509,10 +509,11 @@ def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matched_presentation_controls(spark: SparkSession, folder: str) -> DataFrame:
-    """Each treated presentation student against never-attending freshmen of the same program, major and term."""
-    from trailhead.plans.matching import matched_controls
+    """Each treated presentation student against never-attending freshmen of the same program, major and entry term."""
+    from trailhead.plans.matching import matched_controls, with_entry_term
 
     attendance = presentation.read_attendance(spark, folder)
-    treated = presentation.first_presentation(attendance)
-    controls = presentation.never_attended(tl.enrollment_clean(spark, folder), attendance, AS_OF_YEAR)
+    enrollment = tl.enrollment_clean(spark, folder)
+    treated = with_entry_term(presentation.first_presentation(attendance), enrollment)
+    controls = presentation.never_attended(enrollment, attendance, AS_OF_YEAR)
     return matched_controls(treated, controls, _timeline(spark, folder))

@@ -9,7 +9,7 @@ per account is bounded by the number of buckets in the time span.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,55 +19,46 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800, bucket:
     A gap of exactly ``gap_seconds`` continues the session; repeated equal
     times are one point for gaps and all count in ``events``. Returns
     (key, session_start, session_end, events).
-    """
-    b = F.date_trunc(bucket, F.col(ts).cast("timestamp_ntz"))
-    rows = df.select(key, ts).withColumn("_b", b)
-    in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
-    rows = rows.withColumn("_prev", F.lag(ts).over(in_bucket))
-
-    # Per bucket: first and last time; the last time of the previous busy bucket bridges the boundary.
-    buckets = rows.groupBy(key, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_b")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(across))
 
+    Sessions are first built inside each bucket, then neighbours that touch
+    across a bucket's edge are merged.
+    """
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
 
-    def starts(prev: Column, cur: Column) -> Column:
+    def numbered(rows: DataFrame, within: list[str], start: str, end: str) -> DataFrame:
         # Wall-clock arithmetic: no time zone enters the gap.
-        return prev.isNull() | (cur > prev + gap)
+        order = Window.partitionBy(*within).orderBy(start, end)
+        begins = F.col(start) > F.lag(end).over(order) + gap
+        return rows.withColumn("_begins", begins.cast("int")).withColumn("_session", F.coalesce(F.sum("_begins").over(order), F.lit(0)))
 
-    # The bucket's own first time starts a session when the gap from the previous bucket is long.
-    buckets = buckets.withColumn("_first_starts", starts(F.col("_prev_last"), F.col("_first")))
-    rows = rows.join(buckets.select(key, "_b", "_first", "_first_starts"), [key, "_b"])
-    is_start = F.when(F.col("_prev").isNull() & (F.col(ts) == F.col("_first")), F.col("_first_starts")).otherwise(
-        F.col("_prev").isNotNull() & starts(F.col("_prev"), F.col(ts))
+    rows = df.select(key, F.col(ts).alias("_ts"), F.date_trunc(bucket, F.col(ts).cast("timestamp_ntz")).alias("_b"))
+    parts = numbered(rows, [key, "_b"], "_ts", "_ts").groupBy(key, "_b", "_session").agg(
+        F.min("_ts").alias("_start"), F.max("_ts").alias("_end"), F.count("*").alias("_n")
+    )
+    merged = numbered(parts.drop("_session"), [key], "_start", "_end").groupBy(key, "_session").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"), F.sum("_n").alias("events")
     )
-    rows = rows.withColumn("_start", F.when(is_start, F.col(ts)))
-    # Latest session start at or before each time inside the bucket.
-    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_open", F.max("_start").over(upto))
-    # Buckets whose first rows continue a session opened earlier take the latest start of earlier buckets.
-    last_start = rows.groupBy(key, "_b").agg(F.max("_start").alias("_bucket_start"))
-    carried = last_start.withColumn(
-        "_carry", F.max("_bucket_start").over(across.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(key, "_b", "_carry")
-    rows = rows.join(carried, [key, "_b"]).withColumn("session_start", F.coalesce("_open", "_carry"))
-    return rows.groupBy(key, "session_start").agg(F.max(ts).alias("session_end"), F.count("*").alias("events"))
+    return merged.drop("_session")
 
 
 def transitions(df: DataFrame, key: str, ts: str, label: str, bucket: str = "day") -> DataFrame:
     """Consecutive label pairs of each key's distinct (time, label) points ordered by time, then label.
 
-    Returns (key, from_label, to_label) with one row per consecutive pair.
+    Labels are not null. Returns (key, from_label, to_label, transitions), with
+    the pairs counted per bucket: a key's rows are bounded by its buckets
+    and the kinds of pairs.
     """
-    points = df.select(key, ts, label).distinct().withColumn("_b", F.date_trunc(bucket, F.col(ts).cast("timestamp_ntz")))
-    in_bucket = Window.partitionBy(key, "_b").orderBy(ts, label)
-    inner = points.withColumn("_from", F.lag(label).over(in_bucket)).where(F.col("_from").isNotNull()).select(
-        key, F.col("_from").alias("from_label"), F.col(label).alias("to_label")
+    points = df.select(key, F.struct(F.col(ts).alias("ts"), F.col(label).alias("label")).alias("_point")).withColumn(
+        "_b", F.date_trunc(bucket, F.col("_point.ts").cast("timestamp_ntz"))
     )
-    ends = points.groupBy(key, "_b").agg(F.min(F.struct(ts, label)).alias("_first"), F.max(F.struct(ts, label)).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_b")
-    bridges = ends.withColumn("_prev_last", F.lag("_last").over(across)).where(F.col("_prev_last").isNotNull()).select(
-        key, F.col(f"_prev_last.{label}").alias("from_label"), F.col(f"_first.{label}").alias("to_label")
+    before = F.lag("_point").over(Window.partitionBy(key, "_b").orderBy("_point"))
+    pairs = (
+        points.withColumn("_before", before)
+        .where(F.col("_before").isNull() | (F.col("_before") != F.col("_point")))
+        .groupBy(key, "_b", F.col("_before.label").alias("_from"), F.col("_point.label").alias("to_label"))
+        .agg(F.count("*").alias("transitions"), F.max("_point").alias("_last"))
     )
-    return inner.unionByName(bridges)
+    # The first point of a bucket has no label before it and sorts first there: it follows the last point of earlier buckets.
+    earlier = Window.partitionBy(key).orderBy("_b", F.col("_from").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    linked = pairs.withColumn("from_label", F.coalesce("_from", F.max("_last").over(earlier)["label"]))
+    return linked.where(F.col("from_label").isNotNull()).select(key, "from_label", "to_label", "transitions")

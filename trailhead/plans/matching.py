@@ -1,8 +1,7 @@
 """Treated presentation attendees matched with comparable never-attending freshmen.
 
-Members are matched exactly on program, major and entry term (the treated
-student's first presentation term, the control's earliest eligible freshman
-term). Both groups' activity is counted from the first day of that term, so
+Members are matched exactly on program, major and entry term (the first term
+enrolled as a freshman; for controls, the first eligible one). Both groups' activity is counted from the first day of that term, so
 the windows are comparable. Controls are summarised per stratum (their number
 and mean counts) and each treated student is joined to its stratum's
 summary: every comparable control counts, and no pair of students is ever
@@ -28,6 +27,13 @@ def term_start(term_code_key) -> F.Column:
     return F.make_date(F.substring(term_code_key, 1, 4).cast("int"), F.element_at(months, F.substring(term_code_key, -2, 2)), F.lit(1))
 
 
+def with_entry_term(treated: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """Treated students with the first term each was enrolled in as a freshman; null, and so unmatched, without one."""
+    freshmen = enrollment.where((F.col("college_year") == "Freshman") & F.col("Student_ID").isNotNull())
+    entry = freshmen.groupBy("Student_ID").agg(F.min(F.concat("Year", "Term_Code")).alias("term_code_key"))
+    return treated.drop("term_code_key").join(entry, "Student_ID", "left")
+
+
 def counts_since_term_start(members: DataFrame, timeline: DataFrame) -> DataFrame:
     """Rows per type of each member from the first day of its stratum's term; zeros when none."""
     m = members.withColumn("_start", term_start(F.col("term_code_key")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhead import CLASS_YEARS
@@ -120,43 +120,37 @@ def export_overlap_check(all_rows: DataFrame) -> DataFrame:
     For each earlier export: its rows, how many the latest export carries,
     how many it dropped, and the latest rows inside the earlier export's date
     range that the earlier export lacks (rows that arrived late).
+
+    Equal rows of all exports meet in one window, so no export is joined with
+    another. A carried row with a readable date lies inside the range, which
+    leaves the late rows as the latest export's rows in the range less those.
     """
     counted = all_rows.groupBy("source", "export_file", *ROW_COLUMNS).agg(F.count("*").alias("n"))
+    # One row per source.
     latest_name = all_rows.groupBy("source").agg(F.max("export_file").alias("_latest"))
-    tagged = counted.join(latest_name, "source")
-    latest = tagged.where(F.col("export_file") == F.col("_latest")).select("source", *ROW_COLUMNS, F.col("n").alias("n_latest"))
-    earlier = tagged.where(F.col("export_file") != F.col("_latest")).drop("_latest")
-
-    same_row = [earlier[c].eqNullSafe(latest[c]) for c in ROW_COLUMNS] + [earlier["source"] == latest["source"]]
-    matched = earlier.join(latest, same_row, "left").select(
-        earlier["source"], earlier["export_file"], earlier["n"],
-        F.least(earlier["n"], F.coalesce(latest["n_latest"], F.lit(0))).alias("carried_n"),
-    )
-    carried = matched.groupBy("source", "export_file").agg(
-        F.sum("n").alias("earlier_rows"), F.sum("carried_n").alias("carried")
-    )
-
-    day = F.to_date(parse_wall_clock("Date"))
-    ranges = earlier.withColumn("_day", day).groupBy("source", "export_file").agg(
-        F.min("_day").alias("_first"), F.max("_day").alias("_last")
-    )
-    in_range = latest.withColumn("_day", day).join(ranges, "source").where(
-        (F.col("_day") >= F.col("_first")) & (F.col("_day") <= F.col("_last"))
-    )
-    e = earlier.select("source", "export_file", *[F.col(c).alias(f"_e_{c}") for c in ROW_COLUMNS], F.col("n").alias("n_earlier"))
-    same = [in_range[c].eqNullSafe(e[f"_e_{c}"]) for c in ROW_COLUMNS] + [
-        in_range["source"] == e["source"], in_range["export_file"] == e["export_file"]
-    ]
-    late = (
-        in_range.join(e, same, "left")
-        .select(in_range["source"], in_range["export_file"], F.greatest(F.col("n_latest") - F.coalesce(F.col("n_earlier"), F.lit(0)), F.lit(0)).alias("late_n"))
-        .groupBy("source", "export_file")
-        .agg(F.sum("late_n").alias("late"))
-    )
-    return carried.join(late, ["source", "export_file"], "left").select(
+    is_latest = F.col("export_file") == F.col("_latest")
+    same_row = Window.partitionBy("source", *ROW_COLUMNS)
+    rows = counted.join(F.broadcast(latest_name), "source").select(
+        "source", "export_file", is_latest.alias("_is_latest"), "n",
+        F.least("n", F.coalesce(F.max(F.when(is_latest, F.col("n"))).over(same_row), F.lit(0))).alias("_carried"),
+        F.to_date(parse_wall_clock("Date")).alias("_day"),
+    )
+    days = rows.groupBy("source", "export_file", "_is_latest", "_day").agg(F.sum("n").alias("n"), F.sum("_carried").alias("_carried"))
+    dated = F.col("_day").isNotNull()
+    exports = days.groupBy("source", "export_file", "_is_latest").agg(
+        F.sum("n").alias("earlier_rows"),
+        F.sum("_carried").alias("carried"),
+        F.sum(F.when(dated, F.col("_carried")).otherwise(0)).alias("_carried_dated"),
+        F.min("_day").alias("_first"),
+        F.max("_day").alias("_last"),
+        F.collect_list(F.when(F.col("_is_latest") & dated, F.struct("_day", "n"))).alias("_days"),
+    )
+    latest_days = F.max(F.when(F.col("_is_latest"), F.col("_days"))).over(Window.partitionBy("source"))
+    in_range = F.filter("_latest_days", lambda d: d["_day"].between(F.col("_first"), F.col("_last")))
+    return exports.withColumn("_latest_days", latest_days).where(~F.col("_is_latest")).select(
         "source", "export_file", "earlier_rows", "carried",
         (F.col("earlier_rows") - F.col("carried")).alias("dropped"),
-        F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
+        (F.aggregate(in_range, F.lit(0).cast("bigint"), lambda total, d: total + d["n"]) - F.col("_carried_dated")).alias("late"),
     )
 
 

@@ -23,7 +23,7 @@ def activity_type_transitions(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("Student_ID").isNotNull() & F.col("event_time").isNotNull())
     pairs = transitions(rows, "Student_ID", "event_time", "Event_Type")
     return pairs.groupBy(F.col("from_label").alias("from_type"), F.col("to_label").alias("to_type")).agg(
-        F.count("*").alias("transitions"), F.count_distinct("Student_ID").alias("students")
+        F.sum("transitions").alias("transitions"), F.count_distinct("Student_ID").alias("students")
     )
 
 

@@ -2,8 +2,7 @@
 
 Every stream keeps its progress in a checkpoint folder, so a restart resumes
 where the last committed micro-batch ended. Outputs are append-only: rows go
-to Spark's file sink (whose metadata log commits each batch exactly once and
-hides partial files), or per-batch partial aggregates go through
-:mod:`trailhead.streaming.commits`. Readers pick each source's latest export,
-so an earlier export's rows are superseded without being deleted.
+to Spark's file sink, whose metadata log commits each batch exactly once and
+hides partial files. Readers pick each source's latest export, so an earlier
+export's rows are superseded without being deleted.
 """

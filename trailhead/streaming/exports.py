@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.sources.exports import ACTIVITY_SOURCES, EXPORT_COLUMNS
-from trailhead.streaming.commits import _is_dir
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:

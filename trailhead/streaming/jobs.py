@@ -19,7 +19,6 @@ from trailhead.functions.text import TIMELINE_MISSING_TOKENS, nullify_tokens
 from trailhead.plans import referral
 from trailhead.plans import timeline as tl
 from trailhead.sources.exports import ACTIVITY_SOURCES, EXPORT_COLUMNS, latest_export_names, load_sources, type_events
-from trailhead.streaming.commits import committed_rows, write_batch
 from trailhead.streaming.exports import current_activity, latest_per_source, merge_exports, record_exports, stream_exports, stream_table
 
 
@@ -130,36 +129,28 @@ def activity_export_merge(spark: SparkSession, folder: str, work: str) -> DataFr
     return spark.read.parquet(store).select("source", *EXPORT_COLUMNS)
 
 
-def _partials(spark: SparkSession, folder: str, work: str, source_tables, aggregate) -> None:
-    """Stream ``source_tables`` and store ``aggregate`` of each micro-batch, committed once."""
-    sources = [s for s in ACTIVITY_SOURCES if s.table in source_tables]
-    events = type_events(stream_exports(spark, folder, sources), sources)
+def _current_dated_events(spark: SparkSession, folder: str, work: str, sources=ACTIVITY_SOURCES) -> DataFrame:
+    """Stream newly arrived events with a readable date into the store under ``work``; those of the latest exports.
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(aggregate(batch), batch_id, f"{work}/partials")
-
-    query = events.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start()
+    Late events are stored like any other, and a restart adds none twice.
+    """
+    exports = record_exports(spark, folder, work, sources)
+    events = type_events(stream_exports(spark, folder, sources), sources).where(F.col("event_time").isNotNull())
+    rows = events.select("source", "export_file", "event_time", "Event_Type", "Student_ID")
+    query = (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work}/events")
+    )
     query.awaitTermination()
+    return latest_per_source(spark.read.schema(rows.schema).parquet(f"{work}/events"), exports)
 
 
 def activity_daily_counts_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Rows and distinct students per day and type, kept current as exports arrive.
-
-    Each micro-batch stores rows per (source, export, day, type, student);
-    the result adds them up over each source's latest export, so distinct
-    students stay exact across batches.
-    """
-
-    def aggregate(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("event_time").isNotNull())
-            .groupBy("source", "export_file", F.to_date("event_time").alias("day"), "Event_Type", "Student_ID")
-            .agg(F.count("*").alias("n"))
-        )
-
-    _partials(spark, folder, work, [s.table for s in ACTIVITY_SOURCES], aggregate)
-    parts = latest_per_source(committed_rows(spark, f"{work}/partials"), record_exports(spark, folder, work))
-    per_student = parts.groupBy("day", "Event_Type", "Student_ID").agg(F.sum("n").alias("n"))
+    """Rows and distinct students per day and type, kept current as exports arrive."""
+    events = _current_dated_events(spark, folder, work)
+    per_student = events.groupBy(F.to_date("event_time").alias("day"), "Event_Type", "Student_ID").agg(F.count("*").alias("n"))
     return per_student.groupBy("day", "Event_Type").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count("Student_ID").alias("students")
     )
@@ -167,18 +158,9 @@ def activity_daily_counts_stream(spark: SparkSession, folder: str, work: str) ->
 
 def login_hourly_windows_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Logins and distinct accounts per one-hour window, late rows counted in their own window."""
-
-    def aggregate(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("event_time").isNotNull())
-            .groupBy("source", "export_file", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "Student_ID")
-            .agg(F.count("*").alias("n"))
-        )
-
-    _partials(spark, folder, work, ["logins"], aggregate)
-    logins = [s for s in ACTIVITY_SOURCES if s.table == "logins"]
-    parts = latest_per_source(committed_rows(spark, f"{work}/partials"), record_exports(spark, folder, work, logins))
-    per_account = parts.groupBy("window_start", "Student_ID").agg(F.sum("n").alias("n"))
+    logins = _current_dated_events(spark, folder, work, [s for s in ACTIVITY_SOURCES if s.table == "logins"])
+    hour = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")
+    per_account = logins.groupBy(hour, "Student_ID").agg(F.count("*").alias("n"))
     return per_account.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("logins"), F.count("Student_ID").alias("accounts")
     )
