@@ -101,6 +101,24 @@ def test_minimax_cuts_are_optimal():
         assert worst(sharding.minimax_cuts(sizes, 3)[1:]) == best
 
 
+@pytest.mark.parametrize("part", [0.04, 0.08, 0.33])
+def test_a_large_copy_group_leaves_the_other_shards_near_equal(part):
+    sizes = np.random.default_rng(8).integers(50, 150, 20_000).tolist()
+    sizes[9_000] = int(sum(sizes) * part / (1 - part))
+    held = np.bincount(sharding.shard_of_groups(sizes, 24), sizes, 24)
+    others = np.sort(held)[:-1]
+    assert held.max() <= max(sizes[9_000], 1.02 * sum(sizes) / 24)
+    assert others.min() >= 0.95 * others.max()
+
+
+def test_copies_of_one_text_do_not_empty_other_shards(spark):
+    rows = [(i, "copy " * 40 if i % 3 else sentence(i, 30)) for i in range(900)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 6)
+    sizes = sorted(r.size for r in placed.groupBy("shard").agg(F.sum("size").alias("size")).collect())
+    assert len(sizes) == 6
+    assert sizes[0] >= 0.9 * sizes[-2]
+
+
 def test_secrets_match_plain_patterns(spark):
     # Made-up credentials.
     texts = [
