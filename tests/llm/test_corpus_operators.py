@@ -206,6 +206,24 @@ def test_main_text_leaves_furniture_out():
     assert main_text.main_text(plain) == ("long text " * 20).strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><meta charset=utf-8><title>T</title><script>var a = '<body>'</script><body><article>{}</article>",
+        "<head><title>T</title><link rel=x><article>{}</article>",
+        "<head><title>T<body><article>{}</article>",
+        "<article><button>{}</article>",
+        "<article><button><p>{}</p></article><button>Send</button>",
+        "<article><select>{}</article>",
+        "<article><object data=x>{}</article>",
+        "<article><footer>{}</article>",
+        "<article>{}</article><script>let text = 1",
+    ],
+)
+def test_elements_without_an_end_leave_the_page(page):
+    assert main_text.main_text(page.format("<h1>Head</h1><p>One line.")) == "Head One line."
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(6)
     vectors = {i: rng.normal(size=4).round(1).tolist() for i in range(60)}

@@ -30,7 +30,13 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is never text to read.
-RAW = frozenset("head script style noscript template svg iframe object textarea select button title".split())
+RAW = frozenset("script style noscript template svg iframe object textarea select button title".split())
+#: Their content is code: without an end tag it goes on to the end of the page.
+CODE = frozenset("script style".split())
+#: One of these can't hold another, so a second start tag shows that the first has no end.
+UNNESTED = frozenset("button select".split())
+#: Any other element ends the head of a page, whose end tag may be left out.
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 FURNITURE = frozenset("nav header footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
 #: Words in class, id or role of elements around the article.
@@ -60,6 +66,8 @@ def end_of_element(html: str, name: str, start: int) -> int | None:
     """Where the element ``name`` whose content begins at ``start`` ends; None when nothing closes it."""
     depth = 1
     for tag in re.compile(rf"<(/?){re.escape(name)}\b[^>]*>", re.I).finditer(html, start):
+        if name in UNNESTED and not tag[1]:
+            return None
         depth += -1 if tag[1] else 1
         if not depth or (tag[1] and name in RAW):
             return tag.end()
@@ -70,6 +78,7 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
     """Lines of text between block elements, and whether an article element holds each."""
     lines, inside, parts = [], [], []
     depth = at = 0
+    in_head = False
 
     def close_line(blanks: int = 0) -> None:
         line = " ".join(unescape("".join(parts)).split())
@@ -84,18 +93,27 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
         parts.append(html[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
+        if in_head:
+            parts.clear()
+            in_head = name != "head" if tag[1] else not name or name in HEAD_CONTENT
         if not name:
             continue
+        if name == "head":
+            close_line()
+            in_head = not tag[1]
+            continue
         if not tag[1] and name not in VOID and is_furniture(name, tag[3], depth > 0):
             close_line(BLOCK_LINES)
             end = end_of_element(html, name, at)
-            at = end or (len(html) if name in RAW or name == "footer" else at)
+            # Of other elements without an end only the tag is left out, not the page after it.
+            at = end or (len(html) if name in CODE else at)
             continue
         if name not in INLINE:
             close_line()
         if name in ARTICLE:
             depth = max(0, depth + (-1 if tag[1] else 1))
-    parts.append(html[at:])
+    if not in_head:
+        parts.append(html[at:])
     close_line()
     return lines, inside
 
