@@ -224,6 +224,12 @@ def test_elements_without_an_end_leave_the_page(page):
     assert main_text.main_text(page.format("<h1>Head</h1><p>One line.")) == "Head One line."
 
 
+def test_short_text_between_adverts_stays_in_the_article():
+    advert, long = '<div class="advert">Buy</div>', "long text " * 20
+    page = f"<div>Home</div><nav>Menu</nav><h1>Head</h1>{advert}<div>{long}</div>{advert}<div>Short.</div>{advert}<div>{long}</div>{advert}<p>The end.</p><nav>Menu</nav><div>Imprint</div>"
+    assert main_text.main_text(page) == f"Head {long}Short. {long}The end."
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(6)
     vectors = {i: rng.normal(size=4).round(1).tolist() for i in range(60)}

@@ -1,8 +1,9 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped to lines of text; the text in each few neighbouring lines is summed, and where
-that sum surges from nothing an article begins, where it dives to nothing it ends. Elements that
-hold page furniture leave blank lines, so they always cause a dive.
+that sum surges from nothing an article begins, where it last dives to nothing it ends. Elements
+that hold page furniture leave blank lines, so they always cause a dive; short text between two of
+them belongs to the article. So do headings and paragraphs before the surge and after the dive.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ UNNESTED = frozenset("button select".split())
 HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 FURNITURE = frozenset("nav header footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
+#: Their text is part of the article however short it is.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote".split())
 #: Words in class, id or role of elements around the article.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
@@ -74,11 +77,11 @@ def end_of_element(html: str, name: str, start: int) -> int | None:
     return None
 
 
-def text_lines(html: str) -> tuple[list[str], list[bool]]:
-    """Lines of text between block elements, and whether an article element holds each."""
-    lines, inside, parts = [], [], []
+def text_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
+    """Lines of text between block elements, whether an article element holds each, and whether it is a heading or paragraph."""
+    lines, inside, prose, parts = [], [], [], []
     depth = at = 0
-    in_head = False
+    in_head = in_prose = False
 
     def close_line(blanks: int = 0) -> None:
         line = " ".join(unescape("".join(parts)).split())
@@ -86,8 +89,10 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
         if line:
             lines.append(line)
             inside.append(depth > 0)
+            prose.append(in_prose)
         lines.extend([""] * blanks)
         inside.extend([False] * blanks)
+        prose.extend([False] * blanks)
 
     while tag := TAG.search(html, at):
         parts.append(html[at : tag.start()])
@@ -110,17 +115,19 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
             continue
         if name not in INLINE:
             close_line()
+            if name not in VOID:
+                in_prose = not tag[1] and name in PROSE
         if name in ARTICLE:
             depth = max(0, depth + (-1 if tag[1] else 1))
     if not in_head:
         parts.append(html[at:])
     close_line()
-    return lines, inside
+    return lines, inside, prose
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty when there is none."""
-    lines, inside = text_lines(html or "")
+    lines, inside, prose = text_lines(html or "")
     marked = any(inside)
     lengths = np.array([len(line) if held or not marked else 0 for line, held in zip(lines, inside, strict=True)], np.int64)
     if not lengths.any():
@@ -130,11 +137,10 @@ def main_text(html: str | None) -> str:
     running = np.concatenate([[False], sums > 0, [False]])
     edges = np.flatnonzero(running[1:] != running[:-1])
     least = 1 if marked else min(SURGE_CHARS, int(sums.max()))
-    kept: list[str] = []
-    for surge, dive in zip(edges[::2], edges[1::2], strict=True):
-        if sums[surge:dive].max() >= least:
-            kept += [line for line, length in zip(lines[surge:dive], lengths[surge:dive], strict=False) if length]
-    return " ".join(kept)
+    surges = [(surge, dive) for surge, dive in zip(edges[::2], edges[1::2], strict=True) if sums[surge:dive].max() >= least]
+    sure = np.flatnonzero(np.array(prose) & (lengths > 0))
+    begin, end = min([surges[0][0], *sure[:1]]), max([surges[-1][1], *(sure[-1:] + 1)])
+    return " ".join(line for line, length in zip(lines[begin:end], lengths[begin:end], strict=False) if length)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
