@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, folder)`` and returns a DataFrame
 that is stored and read again as the next step's ``docs``; all but the last keep the columns of
-``documents``. Rows without an id can't be named by a decision, so they pass the deduplication.
+``documents``. Ids may be repeated or null: deduplication decides on rows, by a key of their own.
 """
 
 from __future__ import annotations
@@ -18,6 +18,24 @@ from trailhead.llm.shared_files import table, written
 from trailhead.llm.toxicity import TOXIC_SCORE, toxicity_scores, trained_model
 
 
+#: Key of each row while duplicates are removed.
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key for each row, so that it stays the same whenever they are read."""
+    return written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def one_of_each(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``keyed`` without all but one row of each of ``groups`` (row key, group): that of smallest id, null last."""
+    members = written(groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY), "document-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    heads = members.groupBy("group").agg(F.min_by(ROW_KEY, order).alias(ROW_KEY))
+    copies = members.select(ROW_KEY).join(heads.select(ROW_KEY), ROW_KEY, "left_anti")
+    return keyed.join(copies, ROW_KEY, "left_anti").drop(ROW_KEY)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the toxic limit, by a model fitted to the labelled ones."""
     model = trained_model(docs, table(spark, folder, "labels"))
@@ -25,14 +43,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id for each distinct text."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The row of smallest id for each distinct text."""
+    keyed = with_row_keys(docs)
+    copies = exact_duplicates(keyed, id_col=ROW_KEY).where("group_size > 1")
+    return one_of_each(keyed, copies.select(ROW_KEY, F.col("keep_id").alias("group")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id for each group of near duplicates."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The row of smallest id for each group of near duplicates."""
+    keyed = with_row_keys(docs)
+    return one_of_each(keyed, near_duplicates(keyed, id_col=ROW_KEY).select(ROW_KEY, F.col("component_id").alias("group")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
