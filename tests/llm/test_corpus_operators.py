@@ -243,6 +243,28 @@ def test_nearest_vectors_match_all_products(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_queries_meet_all_shards_without_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 30)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 5)
+    vectors = np.random.default_rng(9).integers(-9, 9, (100, 3))
+    rows = spark.createDataFrame(list(enumerate(vectors.astype(float).tolist())), "vec_id long, embedding array<double>")
+
+    plain = type(rows).collect
+
+    def collect(df):
+        assert not {"vec_id", "vector", "query_id"} & set(df.columns)
+        return plain(df)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "collect", collect)
+        found = vector_search.nearest_vectors(rows, F.col("vec_id") % 8 == 0, 4)
+    expected = set()
+    for q in range(0, 100, 8):
+        best = sorted((-int(vectors[q] @ vectors[i]) * 1024**2, i) for i in range(100) if i != q)[:4]
+        expected |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_tree_search_skips_no_better_vector(monkeypatch):
     monkeypatch.setattr(kd_tree, "LEAF_VECTORS", 4)
     rng = np.random.default_rng(7)

@@ -13,7 +13,7 @@ from trailhead.llm.shared_files import table, written
 
 #: Vectors in one shard, about: what one task holds in a tree.
 SHARD_VECTORS = 16_384
-#: Queries sent to all shards at once, about.
+#: Queries in one block, about: what one task compares with its shard.
 QUERY_BLOCK = 4_096
 SCALE = 1024
 
@@ -29,31 +29,29 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def search_shards(shards: DataFrame, queries: list[tuple[int, list[int], int | None]], k: int) -> DataFrame:
-    """The best ``k`` of each shard for each of ``queries``, given as id, vector and kth score known so far."""
-    by_size: dict[int, list[tuple[int, list[int], int | None]]] = {}
-    for query in queries:
-        by_size.setdefault(len(query[1]), []).append(query)
-    blocks = {
-        size: (
-            np.array([q[1] for q in same], np.float64),
-            np.array([q[0] for q in same], np.int64),
-            np.array([-np.inf if q[2] is None else q[2] for q in same]),
-        )
-        for size, same in by_size.items()
-    }
-
-    def of_shard(shard: pa.Table) -> pa.Table:
-        size = shard["size"][0].as_py()
+def search_shards(vectors: DataFrame, queries: DataFrame, shards: int, blocks: int, k: int) -> DataFrame:
+    """The best ``k`` of each of the first ``shards`` shards for each of ``queries``: ``query_id, vec_id, score``.
+
+    ``vectors`` have ``size, shard, vec_id, vector``; ``queries`` have ``size, block, vec_id, vector, floor``,
+    where ``floor`` is the kth score known so far, or null. Each task holds one shard and one block of queries.
+    """
+
+    def of_block(shard: pa.Table, block: pa.Table) -> pa.Table:
         rows = []
-        if size in blocks:
-            wanted, names, floor = blocks[size]
-            ids = shard["vec_id"].to_numpy()
-            rows = search(_matrix(shard["vector"].combine_chunks(), size), ids, wanted, names, k, floor)
+        if len(shard) and len(block):
+            size = shard["size"][0].as_py()
+            floor = np.array([-np.inf if f is None else f for f in block["floor"].to_pylist()])
+            wanted, names = _matrix(block["vector"].combine_chunks(), size), block["vec_id"].to_numpy()
+            rows = search(_matrix(shard["vector"].combine_chunks(), size), shard["vec_id"].to_numpy(), wanted, names, k, floor)
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
 
-    return shards.groupBy("size", "shard").applyInArrow(of_shard, "query_id long, vec_id long, score long")
+    def all_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    keys = ["size", "shard", "block"]
+    held = vectors.where(F.col("shard") < shards).withColumn("block", all_of(blocks)).groupBy(*keys)
+    return held.cogroup(queries.withColumn("shard", all_of(shards)).groupBy(*keys)).applyInArrow(of_block, "query_id long, vec_id long, score long")
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -71,20 +69,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     total, asked = stored.agg(F.count("*"), F.count_if("query")).first()
 
     def spread(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-
-    shards = stored.withColumn("shard", spread(-(-total // SHARD_VECTORS) or 1))
-    found: DataFrame | None = None
-    blocks = -(-asked // QUERY_BLOCK) or 1
-    for block in range(blocks):
-        queries = [(r.vec_id, r.vector, None) for r in stored.where("query").where(spread(blocks) == block).select("vec_id", "vector").collect()]
-        # The kth scores of one shard let all others skip what cannot do better.
-        known: dict[int, list[int]] = {}
-        for row in search_shards(shards.where("shard = 0"), queries, k).collect():
-            known.setdefault(row.query_id, []).append(row.score)
-        floors = [(i, v, min(s) if len(s := known.get(i, [])) == k else None) for i, v, _ in queries]
-        part = search_shards(shards, floors, k)
-        found = part if found is None else found.unionByName(part)
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+    shards, blocks = -(-total // SHARD_VECTORS) or 1, -(-asked // QUERY_BLOCK) or 1
+    held = stored.select("size", spread(shards).alias("shard"), "vec_id", "vector")
+    queries = written(stored.where("query").select("size", spread(blocks).alias("block"), "vec_id", "vector"), "vector-queries")
+    # The kth scores of one shard let all others skip what cannot do better.
+    first = search_shards(held, queries.withColumn("floor", F.lit(None).cast("long")), 1, blocks, k)
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    found = search_shards(held, queries.join(floors, "vec_id", "left"), shards, blocks, k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
