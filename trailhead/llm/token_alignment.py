@@ -30,7 +30,7 @@ UNEVEN = re.compile(r" (?<=\s )")
 #: Longer parts go to the slower of two equal encoders, which has no limit of length.
 LONG_PART = 10_000
 #: Most parts whose alignment a task remembers.
-KNOWN_PARTS = 1 << 20
+KNOWN_PARTS = 1 << 18
 #: Texts aligned at once.
 SLICE_ROWS = 500
 
@@ -230,12 +230,14 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, links, best = shared.value
         for batch in batches:
-            sizes = batch["a_linked"].value_lengths().to_numpy()
-            a, b = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("a_linked", "b_linked"))
-            at, ends = np.searchsorted(known, (a << 32) | b), np.cumsum([0, *sizes])
-            sums = [np.concatenate([[0], np.cumsum(values[at])])[ends] for values in (best, links)]
-            columns = {name: batch[name] for name in batch.schema.names}
-            yield pa.record_batch(columns | {"n_best": pa.array(np.diff(sums[0])), "count_sum": pa.array(np.diff(sums[1]))})
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(begin, SLICE_ROWS)
+                ends = np.cumsum([0, *rows["a_linked"].value_lengths().to_numpy()])
+                a, b = (rows[name].flatten().to_numpy().astype(np.int64) for name in ("a_linked", "b_linked"))
+                at = np.searchsorted(known, (a << 32) | b)
+                n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(values[at])])[ends]) for values in (best, links))
+                columns = {name: rows[name] for name in rows.schema.names}
+                yield pa.record_batch(columns | {"n_best": pa.array(n_best), "count_sum": pa.array(count_sum)})
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema.fields)
     return aligned.mapInArrow(run, f"{fields}, n_best long, count_sum long")
