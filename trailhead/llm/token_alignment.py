@@ -32,7 +32,7 @@ LONG_PART = 10_000
 #: Most parts whose alignment a task remembers.
 KNOWN_PARTS = 1 << 18
 #: Texts aligned at once.
-SLICE_ROWS = 500
+SLICE_ROWS = 100
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -218,8 +218,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned`` with ``n_best``, its links to a best partner, and ``count_sum``, the corpus-wide counts of its links added up.
 
+    The lists of linked ids are left out.
     ``counts`` is the result of :func:`link_counts`; its size is bounded by the vocabularies, so every task holds it.
     """
+    kept = [name for name in aligned.columns if name not in ("a_linked", "b_linked")]
     held = counts.toArrow()
     codes = (held["a_id"].to_numpy().astype(np.int64) << 32) | held["b_id"].to_numpy()
     order = np.argsort(codes)
@@ -236,10 +238,10 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 a, b = (rows[name].flatten().to_numpy().astype(np.int64) for name in ("a_linked", "b_linked"))
                 at = np.searchsorted(known, (a << 32) | b)
                 n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(values[at])])[ends]) for values in (best, links))
-                columns = {name: rows[name] for name in rows.schema.names}
+                columns = {name: rows[name] for name in kept}
                 yield pa.record_batch(columns | {"n_best": pa.array(n_best), "count_sum": pa.array(count_sum)})
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema.fields)
+    fields = ", ".join(f"`{name}` {aligned.schema[name].dataType.simpleString()}" for name in kept)
     return aligned.mapInArrow(run, f"{fields}, n_best long, count_sum long")
 
 
@@ -250,10 +252,9 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), os.path.join(vocabularies, BYTE_VOCABULARY), os.path.join(vocabularies, PIECE_VOCABULARY)
     )
     digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    stored = written(
-        aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "a_linked", "b_linked"), "aligned-tokens"
-    )
-    n_groups = F.size("a_linked").cast("long")
+    n_groups = F.size("a_linked").cast("long").alias("n_groups")
+    stored = written(aligned.select("doc_id", "n_a", "n_b", n_groups, digest.alias("groups_sha256"), "a_linked", "b_linked"), "aligned-tokens")
+    # Token ranges of one vocabulary don't overlap, so one link ends each group.
     return with_link_counts(stored, link_counts(stored)).select(
-        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), "n_best", "count_sum", "groups_sha256"
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )
