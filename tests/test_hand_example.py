@@ -74,11 +74,11 @@ def test_report_bundle_writes_seven_outputs(spark, hand, tmp_path):
 
     manifest = {r["output"]: r["rows"] for r in report_bundle(spark, hand, str(tmp_path / "out")).collect()}
     assert manifest == {
-        "timeline": 9, "referral_agg": 2, "referral_melt": 10, "presentation_agg": 2,
-        "presentation_melt": 10, "outcome_agg": 2, "outcome_melt": 40,
+        "student_timeline": 9, "referral_activity_wide": 2, "referral_activity_long": 10, "presentation_activity_wide": 2,
+        "presentation_activity_long": 10, "outcome_activity_wide": 2, "outcome_activity_long": 40,
     }
     again = {r["output"]: r["rows"] for r in report_bundle(spark, hand, str(tmp_path / "out"), reports=("referral",)).collect()}
-    assert again == {"timeline": 9, "referral_agg": 2, "referral_melt": 10}
+    assert again == {"student_timeline": 9, "referral_activity_wide": 2, "referral_activity_long": 10}
 
 
 def test_control_programs_stay_as_exported(spark, tmp_path):

@@ -47,9 +47,9 @@ def split_term_key(key: Column, aliases=SUBTERM_ALIASES) -> tuple[Column, Column
 
 
 def term_index(year: Column, code: Column) -> Column:
-    """Consecutive number of a term: three per year, so offsets are term counts."""
+    """Consecutive number of a term: three per year, so offsets are term counts. Null if ``year`` is no number."""
     order = F.create_map(*[F.lit(x) for kv in TERM_ORDER.items() for x in kv])
-    return year.cast("int") * 3 + F.element_at(order, code)
+    return year.try_cast("int") * 3 + F.try_element_at(order, code)
 
 
 def eligible_terms(first_year: int, as_of_year: int, codes=("40", "10"), exclude=("202210",)) -> list[str]:

@@ -89,8 +89,12 @@ def parse_wall_clock(c: Column | str, layouts=ACTIVITY_LAYOUTS) -> Column:
 
 
 def with_wall_clock(df: DataFrame, source: str, target: str, layouts=ACTIVITY_LAYOUTS) -> DataFrame:
-    """``df`` with ``target`` = :func:`parse_wall_clock` of text column ``source``."""
-    return df.withColumn(target, parse_wall_clock(F.col(source), layouts))
+    """``df`` with ``target`` = :func:`parse_wall_clock` of text column ``source``.
+
+    The time comes out of a generator that gives one row for each. Spark doesn't push filters through
+    one, so each text is parsed once, however many later conditions are on its time.
+    """
+    return df.select(*[F.col(f"`{c}`") for c in df.columns], F.stack(F.lit(1), parse_wall_clock(F.col(source), layouts)).alias(target))
 
 
 def has_time_part(c: Column | str, layouts=ACTIVITY_LAYOUTS) -> Column:
@@ -101,7 +105,7 @@ def has_time_part(c: Column | str, layouts=ACTIVITY_LAYOUTS) -> Column:
 
 
 # ISO date-time with an optional fraction and an optional UTC offset.
-ISO_OFFSET_REGEX = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_OFFSET_REGEX = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 
 def wall_clock_timestamp(c: Column | str) -> Column:

@@ -11,8 +11,8 @@ MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
-# The shorter list the timeline and the cleaned enrollment treat as missing.
-TIMELINE_MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "null")
+# The shorter list that the cleaned enrollment extract, as published, treats as missing.
+ENROLLMENT_MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "null")
 
 
 def token_array(tokens=MISSING_TOKENS) -> Column:

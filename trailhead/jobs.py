@@ -4,8 +4,9 @@ Input tables are Parquet files named after the exports: ``enrollment``,
 ``logins``, ``applications``, ``appointments``, ``career_fairs``,
 ``event_attendance``, ``referrals``, ``presentation_attendance`` and
 ``outcome_survey``. Each job returns a DataFrame; nothing is collected. The
-timeline and the cohort reports are also stored, the reports as headered CSV,
-in a fresh folder under the session's checkpoint folder.
+timeline is stored once for all jobs, and built again only when its inputs
+change. The timeline and the six cohort reports are also published as headered
+CSV at the ``place`` that the caller names, each replacing its earlier version.
 """
 
 from __future__ import annotations
@@ -15,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trailhead.plans import approximate, engagement, identity, outcome, presentation, quality, referral, sequences
 from trailhead.plans import timeline as tl
 from trailhead.plans.lineage import work_dir
+from trailhead.plans.reports import AS_OF_YEAR, presentation_members, publish, stored_report, stored_timeline
 from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_rows as _latest_rows, load_sources, stack_exports, type_events
-from trailhead.sources.tables import read_table, stored_csv
-
-# Reporting year of the presentation cohorts; control terms run from fall 2022 to it.
-AS_OF_YEAR = 2025
+from trailhead.sources.tables import read_table
 
 
 def _events(spark: SparkSession, folder: str, tables=None) -> DataFrame:
@@ -29,7 +28,7 @@ def _events(spark: SparkSession, folder: str, tables=None) -> DataFrame:
 
 
 def _timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return tl.build_timeline(spark, folder)
+    return stored_timeline(spark, folder)
 
 
 # Sources and the timeline
@@ -61,10 +60,13 @@ def event_term_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _published(spark: SparkSession, folder: str, output: str, place: str | None) -> DataFrame:
+    return publish(spark, folder, place, [output])[0].rows
+
+
 def student_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Activity events attached to the student's enrollment rows of that term, stored in order of student and time."""
-    stored = tl.write_timeline(_timeline(spark, folder), work_dir(spark, "student_timeline"))
-    return tl.as_timeline(spark.read.parquet(stored))
+    return tl.as_timeline(_timeline(spark, folder))
 
 
 def timeline_unique_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,15 +115,14 @@ def referral_followup_days(spark: SparkSession, folder: str) -> DataFrame:
     return _followups(spark, folder)
 
 
-def referral_activity_wide(spark: SparkSession, folder: str) -> DataFrame:
+def referral_activity_wide(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """Distinct active days per type after each email's latest completed referral."""
-    anchors = _anchors(spark, folder, keep_undated=True)
-    return stored_csv(referral.activity_wide(anchors, referral.followup_days(anchors, _timeline(spark, folder))), work_dir(spark, "referral_activity_wide"))
+    return _published(spark, folder, "referral_activity_wide", place)
 
 
-def referral_activity_long(spark: SparkSession, folder: str) -> DataFrame:
+def referral_activity_long(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """The referral report melted to one row per email and type."""
-    return stored_csv(referral.activity_long(referral_activity_wide(spark, folder)), work_dir(spark, "referral_activity_long"))
+    return _published(spark, folder, "referral_activity_long", place)
 
 
 def referral_activity_filled(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,14 +150,6 @@ def referral_source_followup(spark: SparkSession, folder: str) -> DataFrame:
 # Presentation report
 
 
-def _cohorts(spark, folder):
-    attendance = presentation.read_attendance(spark, folder)
-    enrollment = tl.enrollment_clean(spark, folder)
-    treated = presentation.first_presentation(attendance)
-    controls = presentation.never_attended(enrollment, attendance, AS_OF_YEAR)
-    return presentation.cohorts(treated, controls)
-
-
 def eligible_control_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Enrollment terms in which never-attending freshmen qualify as controls."""
     return quality.eligible_control_terms(tl.read_enrollment(spark, folder), presentation.control_terms(AS_OF_YEAR))
@@ -172,24 +165,24 @@ def never_attended_freshmen(spark: SparkSession, folder: str) -> DataFrame:
     return presentation.never_attended(tl.read_enrollment(spark, folder), presentation.read_attendance(spark, folder), AS_OF_YEAR)
 
 
-def presentation_activity_wide(spark: SparkSession, folder: str) -> DataFrame:
+def presentation_activity_wide(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """Activity counts of treated (since first presentation) and control (all time) members."""
-    return stored_csv(presentation.activity_wide(_cohorts(spark, folder), _timeline(spark, folder)), work_dir(spark, "presentation_activity_wide"))
+    return _published(spark, folder, "presentation_activity_wide", place)
 
 
-def presentation_activity_long(spark: SparkSession, folder: str) -> DataFrame:
+def presentation_activity_long(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """The presentation report melted to one row per member, cohort and type."""
-    return stored_csv(presentation.activity_long(presentation_activity_wide(spark, folder)), work_dir(spark, "presentation_activity_long"))
+    return _published(spark, folder, "presentation_activity_long", place)
 
 
 def presentation_activity_all_members(spark: SparkSession, folder: str) -> DataFrame:
     """The presentation report keeping inactive members and those missing program or major."""
-    return presentation.activity_wide(_cohorts(spark, folder), _timeline(spark, folder), keep_inactive=True)
+    return presentation.activity_wide(presentation_members(spark, folder), _timeline(spark, folder), keep_inactive=True)
 
 
 def presentation_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Members and mean activity per cohort and type."""
-    return presentation.cohort_summary(presentation_activity_long(spark, folder))
+    return presentation.cohort_summary(presentation.activity_long(stored_report(spark, folder, "presentation_activity")))
 
 
 def repeat_presentation_attendance(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,14 +207,14 @@ def events_before_response(spark: SparkSession, folder: str) -> DataFrame:
     return outcome.events_before_response(_typed_survey(spark, folder), _timeline(spark, folder))
 
 
-def outcome_activity_wide(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_activity_wide(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """Prior activity by type and class year of surveyed undergraduates, with totals and success flag."""
-    return stored_csv(outcome.outcome_report(_typed_survey(spark, folder), _timeline(spark, folder)), work_dir(spark, "outcome_activity_wide"))
+    return _published(spark, folder, "outcome_activity_wide", place)
 
 
-def outcome_activity_long(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_activity_long(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """The outcome report melted to one row per student, type and class year."""
-    return stored_csv(outcome.outcome_long(outcome_activity_wide(spark, folder)), work_dir(spark, "outcome_activity_long"))
+    return _published(spark, folder, "outcome_activity_long", place)
 
 
 def outcome_activity_one_response(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,12 +239,12 @@ def survey_multiple_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_by_first_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome mix and mean prior activity by first-generation flag."""
-    return outcome.outcome_by_first_generation(outcome_activity_wide(spark, folder))
+    return outcome.outcome_by_first_generation(stored_report(spark, folder, "outcome_activity"))
 
 
 def outcome_rate_by_engagement_level(spark: SparkSession, folder: str) -> DataFrame:
     """Success rate by band of prior activity."""
-    return outcome.outcome_rate_by_engagement_level(outcome_activity_wide(spark, folder))
+    return outcome.outcome_rate_by_engagement_level(stored_report(spark, folder, "outcome_activity"))
 
 
 def program_outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,10 +436,11 @@ def referral_student_resolution(spark: SparkSession, folder: str) -> DataFrame:
 # in a fresh folder under the session's checkpoint folder.
 
 
-def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+def report_bundle(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
     """Timeline and all cohort reports written as CSV; one row per output with its path and rows."""
     from trailhead.plans.bundle import report_bundle as bundle
-    return bundle(spark, folder, work_dir(spark, "report_bundle"), as_of_year=AS_OF_YEAR)
+
+    return bundle(spark, folder, place)
 
 
 def timeline_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -498,7 +492,7 @@ def outcome_success_model(spark: SparkSession, folder: str) -> DataFrame:
     """Success probability of every surveyed undergraduate from prior activity and attributes."""
     from trailhead.plans.models import outcome_success_model as model
 
-    return model(outcome_activity_wide(spark, folder))
+    return model(stored_report(spark, folder, "outcome_activity"))
 
 
 def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,53 +1,19 @@
-"""The report bundle: build the timeline once and write it with the chosen cohort reports.
-
-The timeline is written first, ordered by student and event time, and read
-back for every report, so the reports share one computation and a lost
-executor never recomputes it from the raw exports. Each output is a headered
-CSV folder, replaced when the bundle runs again.
-"""
+"""The report bundle: the timeline and the chosen cohort reports as CSV outputs at one place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhead.plans import outcome, presentation, referral
-from trailhead.plans import timeline as tl
-from trailhead.sources.tables import write_csv
+from trailhead.plans.reports import AS_OF_YEAR, TIMELINE, publish
 
 REPORTS = ("referral", "presentation", "outcome")
 
 
-def report_bundle(spark: SparkSession, folder: str, out: str, reports=REPORTS, as_of_year: int = 2025) -> DataFrame:
-    """Write the timeline and the chosen reports under ``out``; returns (output, path, rows) per output."""
+def report_bundle(spark: SparkSession, folder: str, out: str | None = None, reports=REPORTS, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Publish the timeline and the chosen reports at ``out``; returns (output, path, rows, rebuilt) per output."""
     unknown = set(reports) - set(REPORTS)
     if unknown:
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {REPORTS}")
-    stored = tl.write_timeline(tl.build_timeline(spark, folder), f"{out}/timeline_table")
-    timeline = spark.read.parquet(stored)
-
-    outputs: dict[str, DataFrame] = {"timeline": tl.as_timeline(timeline)}
-    if "referral" in reports:
-        anchors = referral.referral_anchors(referral.read_referrals(spark, folder), keep_undated=True)
-        wide = referral.activity_wide(anchors, referral.followup_days(anchors, timeline))
-        outputs["referral_agg"] = wide
-        outputs["referral_melt"] = referral.activity_long(wide)
-    if "presentation" in reports:
-        attendance = presentation.read_attendance(spark, folder)
-        members = presentation.cohorts(
-            presentation.first_presentation(attendance),
-            presentation.never_attended(tl.enrollment_clean(spark, folder), attendance, as_of_year),
-        )
-        wide = presentation.activity_wide(members, timeline)
-        outputs["presentation_agg"] = wide
-        outputs["presentation_melt"] = presentation.activity_long(wide)
-    if "outcome" in reports:
-        wide = outcome.outcome_report(outcome.typed_survey(outcome.read_survey(spark, folder)), timeline)
-        outputs["outcome_agg"] = wide
-        outputs["outcome_melt"] = outcome.outcome_long(wide)
-
-    manifest = []
-    for name, df in outputs.items():
-        path = write_csv(df, f"{out}/{name}")
-        rows = spark.read.option("header", True).csv(path).count()
-        manifest.append((name, path, rows))
-    return spark.createDataFrame(manifest, "output string, path string, rows bigint")
+    outputs = [TIMELINE, *[f"{report}_activity_{form}" for report in REPORTS if report in reports for form in ("wide", "long")]]
+    manifest = [(p.output, p.path, p.rows.count(), p.rebuilt) for p in publish(spark, folder, out, outputs, as_of_year)]
+    return spark.createDataFrame(manifest, "output string, path string, rows bigint, rebuilt boolean")

@@ -8,6 +8,8 @@ unlike cached or locally checkpointed data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,9 +36,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The library's folder under the shared checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/trailhead"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for the outputs of job ``name`` under the shared checkpoint folder."""
-    import uuid
-
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/trailhead/{name}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{name}/{uuid.uuid4().hex}"

@@ -32,7 +32,15 @@ def has_time(col: str = "Date") -> str:
     return "(" + " OR ".join(f"regexp_full_match({col}, '{rx}')" for rx, _ in TIMED_SHAPES) + ")"
 
 
-def null_tokens(col: str, tokens=("", "NA", "N/A", "#N/A", "null")) -> str:
+# Whole texts that exports use for a missing value, and the shorter list of the published enrollment extract.
+MISSING = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+MISSING_IN_ENROLLMENT = ("", "NA", "N/A", "#N/A", "null")
+
+
+def null_tokens(col: str, tokens=MISSING) -> str:
     """DuckDB expression: NULL when the whole text is a missing-value token."""
     listed = ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
     return f"(CASE WHEN {col} IN ({listed}) THEN NULL ELSE {col} END)"
@@ -61,9 +69,9 @@ ENROLLMENT_COLS = (
 )
 
 
-def clean_enrollment_cte() -> str:
+def clean_enrollment_cte(tokens=MISSING) -> str:
     """DuckDB query: the cleaned enrollment with Year and Term_Code."""
-    cols = ", ".join(f"{null_tokens(c)} AS {c}" for c in ENROLLMENT_COLS)
+    cols = ", ".join(f"{null_tokens(c, tokens)} AS {c}" for c in ENROLLMENT_COLS)
     return f"""
 SELECT *, substr(term_code_key, 1, 4) AS Year,
        CASE right(term_code_key, 2) WHEN '35' THEN '40' WHEN '25' THEN '30' ELSE right(term_code_key, 2) END AS Term_Code

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailhead import CLASS_YEARS
 from trailhead.functions.calendar import SUBTERM_ALIASES, TERM_CODES, split_term_key, term_code
 from trailhead.functions.dates import day_key
-from trailhead.functions.text import TIMELINE_MISSING_TOKENS, nullify_tokens
+from trailhead.functions.text import ENROLLMENT_MISSING_TOKENS, MISSING_TOKENS, nullify_tokens
 from trailhead.operators.ranking import first_per_key
 from trailhead.sources.exports import activity_events
 from trailhead.sources.tables import read_table, require_columns
@@ -35,7 +35,7 @@ def read_enrollment(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_enrollment(
     enrollment: DataFrame,
-    tokens=TIMELINE_MISSING_TOKENS,
+    tokens=ENROLLMENT_MISSING_TOKENS,
     class_years=CLASS_YEARS,
     aliases=SUBTERM_ALIASES,
     codes=TERM_CODES,
@@ -64,7 +64,7 @@ def one_row_per_term(enrollment_clean: DataFrame) -> DataFrame:
     return first_per_key(enrollment_clean, ["Student_ID", "Year", "Term_Code"], order)
 
 
-def timeline_events(events: DataFrame, enrollment_clean: DataFrame, tokens=TIMELINE_MISSING_TOKENS) -> DataFrame:
+def timeline_events(events: DataFrame, enrollment_clean: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Timeline rows keeping the wall-clock ``event_time`` (used by analyses that need the clock).
 
     ``events`` are typed activity events; rows without a parsed time or a
@@ -105,7 +105,7 @@ def as_timeline(timeline_with_time: DataFrame) -> DataFrame:
 
 def build_timeline(spark: SparkSession, folder: str, unique_period: bool = False) -> DataFrame:
     """Timeline rows (with ``event_time``) from the tables of ``folder``."""
-    enrollment = clean_enrollment(read_enrollment(spark, folder))
+    enrollment = clean_enrollment(read_enrollment(spark, folder), MISSING_TOKENS)
     if unique_period:
         enrollment = one_row_per_term(enrollment)
     return timeline_events(activity_events(spark, folder), enrollment)

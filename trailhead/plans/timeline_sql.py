@@ -1,20 +1,14 @@
 """DuckDB statements of the timeline and enrollment jobs, for tests."""
 
 from trailhead.plans.sql_fragments import (
-    ENROLLMENT_COLS, clean_enrollment_cte, events_cte, latest_rows, null_tokens, term_code_of_month, timeline_cte,
+    ENROLLMENT_COLS, MISSING_IN_ENROLLMENT, clean_enrollment_cte, events_cte, latest_rows, null_tokens, term_code_of_month, timeline_cte,
 )
 
 _TIMELINE_COLS = ", ".join(ENROLLMENT_COLS + ("Year", "Term_Code", "Email", "Date", "Event_Type", "Events_Name", "Month", "Key"))
 
 STUDENT_TIMELINE_SQL = f"SELECT {_TIMELINE_COLS} FROM ({timeline_cte()})"
 
-ENROLLMENT_CLEAN_SQL = f"SELECT * FROM ({clean_enrollment_cte()})"
-
-
-_ALL_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
-    "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
+ENROLLMENT_CLEAN_SQL = f"SELECT * FROM ({clean_enrollment_cte(MISSING_IN_ENROLLMENT)})"
 
 LATEST_EXPORT_ROWS_SQL = f"SELECT source, Student_ID, Email, Date, Events_Name, export_file FROM ({latest_rows()})"
 
@@ -24,7 +18,7 @@ SELECT Student_ID, Email, ts AS event_time, Event_Type, Events_Name,
 FROM ({events_cte()})
 """
 
-NULL_TOKEN_NORMALIZE_SQL = "SELECT " + ", ".join(f"{null_tokens(c, _ALL_TOKENS)} AS {c}" for c in ENROLLMENT_COLS) + " FROM enrollment"
+NULL_TOKEN_NORMALIZE_SQL = "SELECT " + ", ".join(f"{null_tokens(c)} AS {c}" for c in ENROLLMENT_COLS) + " FROM enrollment"
 
 EVENT_TERM_KEYS_SQL = f"""
 SELECT source, Student_ID, strftime(ts, '%Y%m%d') AS day_key, CAST(year(ts) AS INTEGER) AS Year, CAST(month(ts) AS INTEGER) AS Month,

@@ -53,12 +53,6 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def stored_csv(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written as headered CSV under ``path`` and read from there with its own types."""
-    reader = df.sparkSession.read.schema(df.schema).option("header", True).option("escape", '"').option("multiLine", True)
-    return reader.csv(write_csv(df, path))
-
-
 def conform_columns(df: DataFrame, mapping: dict[str, str], required=()) -> DataFrame:
     """Rename source columns to canonical names and check the required ones.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.calendar import term_code
 from trailhead.functions.dates import day_key
-from trailhead.functions.text import TIMELINE_MISSING_TOKENS, nullify_tokens
+from trailhead.functions.text import MISSING_TOKENS, nullify_tokens
 from trailhead.plans import referral
 from trailhead.plans import timeline as tl
 from trailhead.sources.exports import ACTIVITY_SOURCES, EXPORT_COLUMNS, latest_export_names, load_sources, type_events
@@ -29,9 +29,9 @@ def _trigger(once: bool) -> dict:
 
 def _stream_timeline_rows(spark: SparkSession, folder: str, exports: DataFrame) -> DataFrame:
     """Streamed export rows as timeline rows, keeping ``source`` and ``export_file``."""
-    enrollment = tl.clean_enrollment(tl.read_enrollment(spark, folder))
+    enrollment = tl.clean_enrollment(tl.read_enrollment(spark, folder), MISSING_TOKENS)
     events = type_events(exports)
-    ev = nullify_tokens(events, ["Student_ID", "Email", "Events_Name"], TIMELINE_MISSING_TOKENS)
+    ev = nullify_tokens(events, ["Student_ID", "Email", "Events_Name"], MISSING_TOKENS)
     ev = ev.where(F.col("Student_ID").isNotNull() & F.col("event_time").isNotNull()).select(
         "source", "export_file", "Student_ID", "Email", "event_time", "Event_Type",
         F.when(F.col("Event_Type") == "Events", F.col("Events_Name")).alias("Events_Name"),
