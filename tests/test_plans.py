@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from trailhead import jobs
+from trailhead.functions.dates import ACTIVITY_LAYOUTS
+from trailhead.plans.timeline import build_timeline
 
 JOBS = [
     "student_timeline", "referral_activity_wide", "presentation_activity_wide", "outcome_activity_wide",
@@ -25,6 +27,12 @@ def test_latest_export_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(export_file), EqualTo(export_file," in plan
 
 
+def test_dates_are_parsed_once(spark, small_dir):
+    # Each layout's pattern is tested in one place, however many conditions the join puts on the time.
+    plan = build_timeline(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" RLIKE ") + plan.count("RLIKE(") == len(ACTIVITY_LAYOUTS)
+
+
 def test_type_filter_scans_one_source(spark, small_dir):
     events = jobs.activity_events(spark, small_dir).where("Event_Type = 'Events'")
     plan = events._jdf.queryExecution().executedPlan().toString()

@@ -14,8 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from trailhead.plans.bundle import REPORTS, report_bundle
-from trailhead.plans.inputs import import_csv_tables, read_specs
-from trailhead.plans.lineage import work_dir
+from trailhead.plans.inputs import read_specs, stored_csv_inputs
 
 
 def main(argv=None) -> None:
@@ -29,7 +28,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName("trailhead").getOrCreate()
     tables = args.input
     if args.columns:
-        tables = import_csv_tables(spark, read_specs(spark, args.columns, args.input), work_dir(spark, "csv_inputs"))
+        tables = stored_csv_inputs(spark, read_specs(spark, args.columns, args.input))
     manifest = report_bundle(spark, tables, args.output, reports=tuple(args.reports or REPORTS), as_of_year=args.as_of_year)
     for row in manifest.collect():
         print(f"{row['output']}: {row['rows']} rows -> {row['path']}")

@@ -15,7 +15,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from trailhead.plans.lineage import shared_folder
 
@@ -39,6 +39,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(where)
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    """Makes an empty file."""
+    fs, where = _file_system(spark, path)
+    fs.create(where, False).close()
+
+
 def input_key(spark: SparkSession, paths: Iterable[str], *options: object) -> str:
     """A key over all files at ``paths``: their names, lengths and times of change, and any ``options``.
 
@@ -72,6 +78,8 @@ def stored_build(spark: SparkSession, name: str, key: str, write: Callable[[str]
             return f"{shelf}/{attempt}"
     path = f"{shelf}/{uuid.uuid4().hex}"
     write(path)
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        _mark(spark, f"{path}/_SUCCESS")
     return path
 
 
@@ -97,8 +105,7 @@ def replace_version(spark: SparkSession, place: str, key: str, write: Callable[[
     number = int(names[-1].split("-")[0]) + 1 if names else 1
     name = f"{number:08d}-{key}-{uuid.uuid4().hex[:8]}"
     write(f"{place}/versions/{name}")
-    fs, where = _file_system(spark, f"{place}/current/{name}")
-    fs.create(where, False).close()
+    _mark(spark, f"{place}/current/{name}")
     return f"{place}/versions/{name}"
 
 
@@ -108,9 +115,3 @@ def refreshed(spark: SparkSession, place: str, key: str, write: Callable[[str],
     if current and current[1] == key:
         return current[0], False
     return replace_version(spark, place, key, write), True
-
-
-def read_parquet(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """The stored table at ``path``, with the columns of ``like`` where no schema should be looked up."""
-    reader = spark.read if like is None else spark.read.schema(like.schema)
-    return reader.parquet(path)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.functions.dates import with_wall_clock
-from trailhead.sources.tables import read_table, require_columns
+from trailhead.functions.text import nullify_tokens
+from trailhead.sources.tables import conform_columns, read_csv, read_table, require_columns
 
 
 @dataclass(frozen=True)
@@ -126,11 +127,13 @@ class ExportSpec:
     """Where a source's CSV exports live and how their headers map to canonical names.
 
     ``glob`` matches every export file of the source (e.g. ``/exports/logins_*.csv``);
-    ``columns`` maps canonical name -> header text in the file.
+    ``columns`` maps canonical name -> header text in the file. ``one_line`` promises that no
+    value holds a line break, so that Spark can split large files.
     """
 
     glob: str
     columns: dict
+    one_line: bool = False
 
 
 def latest_path(spark: SparkSession, glob: str) -> str:
@@ -148,21 +151,23 @@ def latest_path(spark: SparkSession, glob: str) -> str:
     return paths[-1]
 
 
-def read_latest_csv_export(spark: SparkSession, spec: ExportSpec, required) -> DataFrame:
-    """The latest CSV export of a source, renamed to canonical columns, with ``export_file`` naming the file.
+def read_latest_csv(spark: SparkSession, table: str, spec: ExportSpec, required) -> tuple[DataFrame, str]:
+    """The latest CSV file of an input with canonical column names, and the file's name.
 
-    Every column is read as text, missing-value tokens become nulls, and a
-    missing required column fails with the column named.
+    Every column is read as text, missing-value tokens become nulls, and a missing required column
+    fails with the input and the column named.
     """
-    from trailhead.functions.text import nullify_tokens
-    from trailhead.sources.tables import conform_columns, read_csv
-
     path = latest_path(spark, spec.glob)
-    raw = read_csv(spark, path)
-    df = nullify_tokens(conform_columns(raw, spec.columns, required))
-    return df.withColumn("export_file", F.lit(path.rsplit("/", 1)[-1]))
+    raw = read_csv(spark, path, multiline=not spec.one_line)
+    return nullify_tokens(conform_columns(raw, spec.columns, required, f"input {table} ({path})")), path.rsplit("/", 1)[-1]
+
+
+def read_latest_csv_export(spark: SparkSession, table: str, spec: ExportSpec, required) -> DataFrame:
+    """The latest CSV export of an activity source, with ``export_file`` naming the file."""
+    df, name = read_latest_csv(spark, table, spec, required)
+    return df.withColumn("export_file", F.lit(name))
 
 
 def load_csv_sources(spark: SparkSession, specs: dict, sources=ACTIVITY_SOURCES) -> dict[str, DataFrame]:
     """The five activity sources from their latest CSV exports, keyed by table name."""
-    return {s.table: read_latest_csv_export(spark, specs[s.table], s.required) for s in sources}
+    return {s.table: read_latest_csv_export(spark, s.table, specs[s.table], s.required) for s in sources}

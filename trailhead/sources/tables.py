@@ -53,7 +53,7 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def conform_columns(df: DataFrame, mapping: dict[str, str], required=()) -> DataFrame:
+def conform_columns(df: DataFrame, mapping: dict[str, str], required=(), what: str = "input") -> DataFrame:
     """Rename source columns to canonical names and check the required ones.
 
     ``mapping`` maps canonical name -> source name; absent source columns are
@@ -69,4 +69,4 @@ def conform_columns(df: DataFrame, mapping: dict[str, str], required=()) -> Data
             seen.add(n)
             keep.append(F.col(f"`{df.columns[i]}`").alias(n))
     out = df.select(keep)
-    return require_columns(out, required, "input")
+    return require_columns(out, required, what)
