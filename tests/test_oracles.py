@@ -12,7 +12,7 @@ from trailhead import jobs
 MODULES = [
     "trailhead.plans.timeline_sql", "trailhead.plans.referral_sql", "trailhead.plans.presentation_sql",
     "trailhead.plans.outcome_sql", "trailhead.plans.engagement_sql", "trailhead.plans.quality_sql",
-    "trailhead.plans.sequences_sql", "trailhead.streaming.jobs_sql",
+    "trailhead.plans.sequences_sql", "trailhead.plans.advising_sql", "trailhead.streaming.jobs_sql",
 ]
 
 

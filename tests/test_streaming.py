@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -9,7 +10,10 @@ import pytest
 
 from handmade import TABLE_OF_TYPE, write_tables
 from trailhead import jobs
+from trailhead.sources.exports import load_sources, stack_exports
+from trailhead.sources.store import compact_store, read_store, replace_sources
 from trailhead.streaming import jobs as streams
+from trailhead.streaming.window_counts import COUNTS, add_batch
 
 
 @pytest.fixture()
@@ -75,3 +79,59 @@ def test_latest_export_without_usable_rows_leaves_none(spark, split_exports, tmp
     assert streams.login_hourly_windows_stream(spark, split_exports, str(tmp_path / "h")).count() == 0
     daily = streams.activity_daily_counts_stream(spark, split_exports, str(tmp_path / "d"))
     assert daily.where("Event_Type = 'Logins'").count() == 0
+
+
+def files(folder):
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def test_a_late_row_changes_only_its_month(spark, split_exports, tmp_path):
+    work = tmp_path / "d"
+    first = streams.activity_daily_counts_stream(spark, split_exports, str(work))
+    before, total = files(work / "counts"), first.groupBy().sum("rows").first()[0]
+    folder = f"{split_exports}/applications.parquet"
+    newest = pd.read_parquet(folder).query("export_file == export_file.max()").head(1)
+    newest.assign(Date="2021-03-04 05:06:07").to_parquet(f"{folder}/part-8.parquet", index=False)
+    again = streams.activity_daily_counts_stream(spark, split_exports, str(work))
+    assert again.groupBy().sum("rows").first()[0] == total + 1
+    changed = {path for path, time in files(work / "counts").items() if before.get(path) != time}
+    assert changed and all("source=applications" in path and "month=202103" in path for path in changed)
+    assert before.keys() <= files(work / "counts").keys()
+
+
+def test_a_repeated_batch_counts_once(spark, tmp_path):
+    # Made-up events; the same batch comes again after a failure, and then another one.
+    events = spark.createDataFrame(
+        [("logins", "e1", "Logins", "S", dt.datetime(2024, 5, 1, 9)), ("logins", "e1", "Logins", None, dt.datetime(2024, 5, 1, 10))],
+        "source string, export_file string, Event_Type string, Student_ID string, event_time timestamp_ntz",
+    )
+    for batch in (0, 0, 1):
+        add_batch(events, batch, str(tmp_path), "day")
+    found = spark.read.schema(COUNTS).parquet(f"{tmp_path}/counts").collect()
+    assert [(r["rows"], r["students"]) for r in found] == [(4, 1)]
+
+
+def test_merging_again_writes_only_new_sources(spark, split_exports, tmp_path):
+    work = tmp_path / "m"
+    streams.activity_export_merge(spark, split_exports, str(work))
+    before = files(work / "store")
+    folder = f"{split_exports}/logins.parquet"
+    newest = pd.read_parquet(folder).query("export_file == export_file.max()").assign(export_file="logins_2999-01-01.csv")
+    newest.to_parquet(f"{folder}/part-8.parquet", index=False)
+    merged = streams.activity_export_merge(spark, split_exports, str(work))
+    assert {r[0] for r in merged.where("source = 'logins'").select("export_file").distinct().collect()} == {"logins_2999-01-01.csv"}
+    after = files(work / "store")
+    assert {p: t for p, t in before.items() if "source=logins" not in p} == {p: t for p, t in after.items() if "source=logins" not in p}
+
+
+def test_compacting_again_changes_no_file(spark, split_exports, tmp_path):
+    store = str(tmp_path / "store")
+    replace_sources(stack_exports(load_sources(spark, split_exports)), store)
+    report = compact_store(spark, store).collect()
+    assert {r["kept_rows"] == 0 for r in report if r["superseded"]} == {True}
+    assert all(r["kept_rows"] == r["stored_rows"] for r in report if not r["superseded"])
+    before = files(tmp_path / "store")
+    latest = jobs.latest_export_rows(spark, split_exports)
+    assert rows(read_store(spark, store).select(*latest.columns)) == rows(latest)
+    assert not any(r["superseded"] for r in compact_store(spark, store).collect())
+    assert files(tmp_path / "store") == before

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhead.plans import approximate, engagement, identity, outcome, presentation, quality, referral, sequences
+from trailhead.functions.text import MISSING_TOKENS
+from trailhead.plans import advising, approximate, engagement, identity, outcome, presentation, quality, referral, sequences
 from trailhead.plans import timeline as tl
-from trailhead.plans.lineage import work_dir
+from trailhead.plans.lineage import checkpointed, work_dir
 from trailhead.plans.reports import AS_OF_YEAR, presentation_members, publish, stored_report, stored_timeline
 from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_rows as _latest_rows, load_sources, stack_exports, type_events
 from trailhead.sources.tables import read_table
@@ -485,6 +486,71 @@ def referral_followup_stream(spark: SparkSession, folder: str, work: str | None
     return streams.referral_followup_stream(spark, folder, work or work_dir(spark, "referral_followup_stream"))
 
 
+# Events that draw the same students, and jobs for advisers
+
+
+def _attended(spark, folder):
+    from trailhead.plans.co_attendance import attended_events
+
+    check_ins = [s for s in ACTIVITY_SOURCES if s.table == "event_attendance"]
+    return attended_events(_latest_rows(load_sources(spark, folder, check_ins), check_ins))
+
+
+def event_co_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of events with common students, and how similar their attendance is."""
+    from trailhead.plans.co_attendance import co_attendance
+
+    return co_attendance(_attended(spark, folder))
+
+
+def next_event_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten events for each student that draw the same students as the events they attended."""
+    from trailhead.plans.co_attendance import co_attendance, recommended_events
+
+    attended = checkpointed(_attended(spark, folder))
+    return recommended_events(attended, co_attendance(attended))
+
+
+def activity_weeks_around_referral(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of referred emails active in each week before and after their latest completed referral."""
+    from trailhead.plans.referral_weeks import weeks_around_referral
+
+    return weeks_around_referral(_anchors(spark, folder), _timeline(spark, folder))
+
+
+def student_career_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per student: latest enrollment, activity, presentation, referral and outcome."""
+    return advising.career_records(
+        tl.enrollment_clean(spark, folder), _timeline(spark, folder), first_presentation_per_student(spark, folder),
+        referral_student_resolution(spark, folder), stored_report(spark, folder, "outcome_activity"),
+    )
+
+
+def activity_outside_enrolled_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity in terms in which the student wasn't enrolled, with the latest earlier enrollment."""
+    enrollment = tl.clean_enrollment(tl.read_enrollment(spark, folder), MISSING_TOKENS)
+    return advising.outside_enrolled_terms(_events(spark, folder), enrollment)
+
+
+def outcome_survey_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each graduating class and program whose outcome is known."""
+    return advising.survey_coverage(tl.enrollment_clean(spark, folder), outcome.read_survey(spark, folder))
+
+
+def outcome_figures_for_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes and prior activity in groups of at least ten students."""
+    return advising.releasable_outcomes(stored_report(spark, folder, "outcome_activity"))
+
+
+def export_history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export stored in one history, and the rows of superseded ones removed from it."""
+    from trailhead.sources.store import compact_store, replace_sources
+
+    store = work_dir(spark, "activity_history")
+    replace_sources(_all_exports(spark, folder), store)
+    return compact_store(spark, store)
+
+
 # Models and matching
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailhead.sources.exports import ACTIVITY_SOURCES, EXPORT_COLUMNS
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
@@ -19,7 +19,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Stream path of table ``name``: its folder of export files, or its single Parquet file."""
     base = f"{folder.rstrip('/')}/{name}.parquet"
-    if _is_dir(spark, base):
+    if folder_exists(spark, base):
         return base
     return f"{base[:-1]}[t]"  # a glob that matches the one file
 

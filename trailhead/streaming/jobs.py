@@ -8,7 +8,6 @@ processed, and returns the current result as a DataFrame.
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,10 @@ from trailhead.functions.dates import day_key
 from trailhead.functions.text import MISSING_TOKENS, nullify_tokens
 from trailhead.plans import referral
 from trailhead.plans import timeline as tl
-from trailhead.sources.exports import ACTIVITY_SOURCES, EXPORT_COLUMNS, latest_export_names, load_sources, type_events
-from trailhead.streaming.exports import current_activity, latest_per_source, merge_exports, record_exports, stream_exports, stream_table
-
-
+from trailhead.sources.exports import ACTIVITY_SOURCES, latest_export_names, load_sources, type_events
+from trailhead.sources.store import read_store, replace_sources, stored_exports
+from trailhead.streaming.exports import current_activity, folder_exists, latest_per_source, merge_exports, record_exports, stream_exports, stream_table
+from trailhead.streaming.window_counts import window_counts
 
 def _trigger(once: bool) -> dict:
     return {"once": True} if once else {"availableNow": True}
@@ -121,49 +120,29 @@ def timeline_restart_after_stop(
 def activity_export_merge(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Merge newly arrived exports and store each source's latest one, without rows of the exports it replaces.
 
-    The store is written anew beside the earlier one, so its readers are not disturbed.
+    Only sources with a new latest export are written; the files of others stay as they are.
     """
     merge_exports(spark, folder, f"{work}/history", f"{work}/_checkpoint")
-    store = f"{work}/store-{uuid.uuid4().hex}"
-    current_activity(spark, f"{work}/history").write.partitionBy("source").parquet(store)
-    return spark.read.parquet(store).select("source", *EXPORT_COLUMNS)
-
-
-def _current_dated_events(spark: SparkSession, folder: str, work: str, sources=ACTIVITY_SOURCES) -> DataFrame:
-    """Stream newly arrived events with a readable date into the store under ``work``; those of the latest exports.
-
-    Late events are stored like any other, and a restart adds none twice.
-    """
-    exports = record_exports(spark, folder, work, sources)
-    events = type_events(stream_exports(spark, folder, sources), sources).where(F.col("event_time").isNotNull())
-    rows = events.select("source", "export_file", "event_time", "Event_Type", "Student_ID")
-    query = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/_checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work}/events")
-    )
-    query.awaitTermination()
-    return latest_per_source(spark.read.schema(rows.schema).parquet(f"{work}/events"), exports)
+    current, store = current_activity(spark, f"{work}/history"), f"{work}/store"
+    # One row for each source. Rows that arrive later for the same export count as new, too.
+    now = {r["source"]: (r["export_file"], r["rows"]) for r in current.groupBy("source", "export_file").agg(F.count("*").alias("rows")).collect()}
+    held = {source: (export, rows) for (source, export), rows in stored_exports(spark, store).items()} if folder_exists(spark, store) else {}
+    changed = [source for source, export in now.items() if held.get(source) != export]
+    if changed or not held:
+        replace_sources(current.where(F.col("source").isin(changed)), store)
+    return read_store(spark, store)
 
 
 def activity_daily_counts_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Rows and distinct students per day and type, kept current as exports arrive."""
-    events = _current_dated_events(spark, folder, work)
-    per_student = events.groupBy(F.to_date("event_time").alias("day"), "Event_Type", "Student_ID").agg(F.count("*").alias("n"))
-    return per_student.groupBy("day", "Event_Type").agg(
-        F.sum("n").cast("bigint").alias("rows"), F.count("Student_ID").alias("students")
-    )
+    counts = window_counts(spark, folder, work, "day")
+    return counts.select(F.to_date("window_start").alias("day"), "Event_Type", "rows", "students")
 
 
 def login_hourly_windows_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Logins and distinct accounts per one-hour window, late rows counted in their own window."""
-    logins = _current_dated_events(spark, folder, work, [s for s in ACTIVITY_SOURCES if s.table == "logins"])
-    hour = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")
-    per_account = logins.groupBy(hour, "Student_ID").agg(F.count("*").alias("n"))
-    return per_account.groupBy("window_start").agg(
-        F.sum("n").cast("bigint").alias("logins"), F.count("Student_ID").alias("accounts")
-    )
+    counts = window_counts(spark, folder, work, "hour", [s for s in ACTIVITY_SOURCES if s.table == "logins"])
+    return counts.select("window_start", F.col("rows").alias("logins"), F.col("students").alias("accounts"))
 
 
 def referral_followup_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
