@@ -15,7 +15,7 @@ from itertools import accumulate, chain, compress, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.llm.shared_files import table, written
@@ -30,7 +30,7 @@ UNEVEN = re.compile(r" (?<=\s )")
 #: Longer parts go to the slower of two equal encoders, which has no limit of length.
 LONG_PART = 10_000
 #: Most parts whose alignment a task remembers.
-KNOWN_PARTS = 1 << 18
+KNOWN_PARTS = 1 << 17
 #: Texts aligned at once.
 SLICE_ROWS = 100
 
@@ -218,31 +218,21 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned`` with ``n_best``, its links to a best partner, and ``count_sum``, the corpus-wide counts of its links added up.
 
-    The lists of linked ids are left out.
-    ``counts`` is the result of :func:`link_counts`; its size is bounded by the vocabularies, so every task holds it.
+    The lists of linked ids are left out. ``counts`` is the result of :func:`link_counts`; the
+    vocabularies bound its size, so every executor holds it. A row's links are added up where they are
+    read, and one sum for each row moves on.
     """
-    kept = [name for name in aligned.columns if name not in ("a_linked", "b_linked")]
-    held = counts.toArrow()
-    codes = (held["a_id"].to_numpy().astype(np.int64) << 32) | held["b_id"].to_numpy()
-    order = np.argsort(codes)
-    shared = aligned.sparkSession.sparkContext.broadcast(
-        (codes[order], held["links"].to_numpy()[order], held["best"].to_numpy().astype(np.int64)[order])
-    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, links, best = shared.value
-        for batch in batches:
-            for begin in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(begin, SLICE_ROWS)
-                ends = np.cumsum([0, *rows["a_linked"].value_lengths().to_numpy()])
-                a, b = (rows[name].flatten().to_numpy().astype(np.int64) for name in ("a_linked", "b_linked"))
-                at = np.searchsorted(known, (a << 32) | b)
-                n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(values[at])])[ends]) for values in (best, links))
-                columns = {name: rows[name] for name in kept}
-                yield pa.record_batch(columns | {"n_best": pa.array(n_best), "count_sum": pa.array(count_sum)})
+    def code(a: str, b: str) -> Column:
+        return F.shiftleft(F.col(a).cast("long"), 32) + F.col(b)
 
-    fields = ", ".join(f"`{name}` {aligned.schema[name].dataType.simpleString()}" for name in kept)
-    return aligned.mapInArrow(run, f"{fields}, n_best long, count_sum long")
+    kept = [name for name in aligned.columns if name not in ("a_linked", "b_linked")]
+    rows = aligned.withColumn("_row", F.monotonically_increasing_id())
+    links = rows.select("_row", *kept, F.explode_outer(F.arrays_zip("a_linked", "b_linked")).alias("_link"))
+    known = counts.select(code("a_id", "b_id").alias("_pair"), F.col("links").alias("_links"), F.col("best").cast("long").alias("_best"))
+    found = links.withColumn("_pair", code("_link.a_linked", "_link.b_linked")).join(F.broadcast(known), "_pair", "left")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(total) for name, total in (("_best", "n_best"), ("_links", "count_sum"))]
+    return found.groupBy("_row", *kept).agg(*sums).drop("_row")
 
 
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,6 +245,6 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     n_groups = F.size("a_linked").cast("long").alias("n_groups")
     stored = written(aligned.select("doc_id", "n_a", "n_b", n_groups, digest.alias("groups_sha256"), "a_linked", "b_linked"), "aligned-tokens")
     # Token ranges of one vocabulary don't overlap, so one link ends each group.
-    return with_link_counts(stored, link_counts(stored)).select(
+    return with_link_counts(stored, written(link_counts(stored), "link-counts")).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )
