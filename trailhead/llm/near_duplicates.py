@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trailhead.llm.components import components
-from trailhead.llm.repeat_sketch import repeated_keys
+from trailhead.llm.repeat_sketch import RepeatedKeys, repeated_keys
 from trailhead.llm.shared_files import table, written
 from trailhead.llm.shingles import SHINGLE_BITS, ShingleSets, shingle_sets
 from trailhead.llm.signature_tree import SignatureTree, signature
@@ -97,11 +97,14 @@ def postings(docs: DataFrame, percent: int) -> DataFrame:
                     }
                 )
 
-    return written(docs.select("text").mapInArrow(post, "shingle long, node long, size int").distinct(), "shingle-postings")
+    posted = written(docs.select("text").mapInArrow(post, "shingle long, node long, size int").distinct(), "shingle-postings")
+    sketch.release()
+    marks.destroy()
+    return posted
 
 
-def sets_of(docs: DataFrame, nodes: DataFrame, encoded: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """``node, elements`` of the sets that ``nodes`` names, and of a few others.
+def sets_of(docs: DataFrame, nodes: DataFrame, encoded: Callable[[np.ndarray], bytes]) -> tuple[DataFrame, RepeatedKeys]:
+    """``node, elements`` of the sets that ``nodes`` names, and of a few others; and the sketch to release once they are stored.
 
     Elements are ``encoded`` where the text is read. A set comes once for each batch of texts that
     holds it.
@@ -125,7 +128,7 @@ def sets_of(docs: DataFrame, nodes: DataFrame, encoded: Callable[[np.ndarray], b
                 held = [encoded(sets.shingles[sets.first[row] : sets.first[row + 1]]) for row in rows]
                 yield pa.record_batch({"node": pa.array(found[rows], pa.int64()), "elements": pa.array(held, pa.binary())})
 
-    return docs.select("text").mapInArrow(elements, "node long, elements binary")
+    return docs.select("text").mapInArrow(elements, "node long, elements binary"), wanted
 
 
 def packed(elements: np.ndarray) -> bytes:
@@ -162,9 +165,12 @@ def similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                     links.append((a, node))
             yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    held = sides.join(sets_of(docs, sides.select("node").distinct(), packed), "node")
+    sets, sketch = sets_of(docs, sides.select("node").distinct(), packed)
+    held = sides.join(sets, "node")
     by_pair = held.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
-    return written(by_pair.select("a", "node", "elements").mapInArrow(compare, "a long, b long"), "links")
+    links = written(by_pair.select("a", "node", "elements").mapInArrow(compare, "a long, b long"), "links")
+    sketch.release()
+    return links
 
 
 def pivot_pairs(posted: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
@@ -224,8 +230,9 @@ def open_pairs(docs: DataFrame, posted: DataFrame, groups: DataFrame, percent: i
         "open-blocks",
     )
 
-    signatures = sets_of(docs, met.select("node").distinct(), signature).withColumnRenamed("elements", "signature")
-    signatures = written(signatures.dropDuplicates(["node"]), "signatures")
+    signatures, sketch = sets_of(docs, met.select("node").distinct(), signature)
+    signatures = written(signatures.withColumnRenamed("elements", "signature").dropDuplicates(["node"]), "signatures")
+    sketch.release()
     keys = ["shingle", "low", "high"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,10 @@ class RepeatedKeys:
     def __init__(self, bits: Broadcast):
         self.bits = bits
 
+    def release(self) -> None:
+        """Removes the sketch from all executors and from disk, once the tables made with it are stored."""
+        self.bits.destroy()
+
     def may_repeat(self, keys: np.ndarray) -> np.ndarray:
         """True for each key that occurs at least twice, and for few others."""
         found = np.ones(len(keys), bool)
