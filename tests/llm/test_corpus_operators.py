@@ -119,6 +119,16 @@ def test_copies_of_one_text_do_not_empty_other_shards(spark):
     assert sizes[0] >= 0.9 * sizes[-2]
 
 
+def test_a_crowded_bitmap_changes_no_secret(spark, monkeypatch):
+    # Made-up credentials.
+    texts = ["token: abcdefgh12", "nothing here", "AKIA" + "Z" * 16, "password" + "=x" * 9] * 5
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(row) for row in secrets.find_secrets(rows).collect()}
+    monkeypatch.setattr(secrets, "CELL_BITS", 1)
+    assert {tuple(row) for row in secrets.find_secrets(rows).collect()} == found
+    assert sum(row[1] + row[2] for row in found) == 15
+
+
 def test_secrets_match_plain_patterns(spark):
     # Made-up credentials.
     texts = [

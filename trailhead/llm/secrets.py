@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from trailhead.llm.secret_rules import RULES, SecretRule, trigram_query
 from trailhead.llm.shared_files import table, written
 
+#: log2 of the cells in which candidates are marked, and the cells in one row of the bitmap.
+CELL_BITS, BUCKET_CELLS = 26, 32_768
+
 
 def trigram_postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """The stored index: a row ``trigram, id`` for each of ``trigrams`` that a text (id, text) holds in lower case."""
@@ -37,6 +40,24 @@ def candidates(postings: DataFrame, queries: dict[str, frozenset[frozenset[str]]
     return grams.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def candidate_marks(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """A bitmap over hashes of ids for each of ``kinds``, in rows of 4 KB: ``bucket, marks_0, marks_1, ...``.
+
+    It has a fixed size, so every executor can hold it, and the texts stay where they are read. An id
+    that shares a marked cell is verified needlessly, which changes no result.
+    """
+    cell = F.pmod(F.xxhash64("id"), F.lit(1 << CELL_BITS))
+    rows = found.where("id is not null").select((cell / BUCKET_CELLS).cast("int").alias("bucket"), (cell % BUCKET_CELLS).alias("place"), "kinds")
+    marks = [F.bitmap_construct_agg(F.when(F.array_contains("kinds", kind), F.col("place"))).alias(f"marks_{i}") for i, kind in enumerate(kinds)]
+    return rows.groupBy("bucket").agg(*marks)
+
+
+def marked(marks: Column, place: Column) -> Column:
+    """Whether the bit at ``place`` is set in the bitmap ``marks``; false without a bitmap."""
+    byte = F.conv(F.hex(F.substring(marks, (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+
+
 def spans_of(rule: SecretRule, rank: int, text: Column) -> Column:
     """Array of ``(start, rank, end)`` of the rule's matches in ``text``, in code points.
 
@@ -74,14 +95,15 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, id_col: s
     queries = {rule.kind: ways for rule in rules if (ways := trigram_query(rule.pattern)) is not None}
     if queries:
         trigrams = sorted({gram for ways in queries.values() for way in ways for gram in way})
-        rows = rows.join(candidates(trigram_postings(rows, trigrams), queries), "id", "left")
-    else:
-        rows = rows.withColumn("kinds", F.array().cast("array<string>"))
+        marks = candidate_marks(candidates(trigram_postings(rows, trigrams), queries), list(queries))
+        cell = F.pmod(F.xxhash64("id"), F.lit(1 << CELL_BITS))
+        placed = rows.withColumns({"bucket": (cell / BUCKET_CELLS).cast("int"), "place": cell % BUCKET_CELLS})
+        rows = placed.join(F.broadcast(marks), "bucket", "left")
     text, found = F.col("text"), []
     for rank, rule in enumerate(rules):
         spans = spans_of(rule, rank, text)
         if rule.kind in queries:
-            possible = F.col("id").isNull() | F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
+            possible = F.col("id").isNull() | marked(F.col(f"marks_{list(queries).index(rule.kind)}"), F.col("place"))
             spans = F.when(possible, spans).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int>>"))
         found.append(spans.alias(f"spans_{rank}"))
     names = F.array(*[F.lit(rule.kind) for rule in rules])
