@@ -4,23 +4,33 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from trailhead import ACTIVITY_TYPES, jobs
+from trailhead.plans import outcome
+from trailhead.plans.lineage import checkpointed
 from trailhead.plans.models import score_outcomes, train_outcome_model
+from trailhead.plans.reports import stored_timeline
 
 
-def test_success_model_beats_majority_on_held_out(spark, data_dir):
+def test_success_model_ranks_held_out_graduates(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    wide = jobs.outcome_activity_wide(spark, folder).where(F.col("outcome").isNotNull())
-    bucket = F.abs(F.hash("Student_ID")) % 5
-    train, test = wide.where(bucket != 0), wide.where(bucket == 0)
-    scored = score_outcomes(train_outcome_model(train), test)
-    acc = scored.select(F.avg((F.col("predicted") == F.col("outcome")).cast("double"))).first()[0]
-    share_ones = train.select(F.avg((F.col("outcome") == "1").cast("double"))).first()[0]
-    majority = "1" if share_ones >= 0.5 else "0"
-    base = test.select(F.avg((F.col("outcome") == majority).cast("double"))).first()[0]
-    assert acc >= base - 0.05
+    responses = outcome.typed_survey(outcome.read_survey(spark, folder, "outcome_followup"))
+    wide = checkpointed(outcome.outcome_report(responses, stored_timeline(spark, folder)).where("outcome IS NOT NULL"))
+    bucket = F.abs(F.hash("Student_ID")) % 3
+    scored = score_outcomes(train_outcome_model(wide.where(bucket != 0)), wide.where(bucket == 0))
+    scored = scored.withColumn("label", F.col("outcome").cast("double"))
+    measure = BinaryClassificationEvaluator(rawPredictionCol="success_probability", labelCol="label")
+    # A score without knowledge of the outcome reaches 0.5.
+    assert measure.evaluate(scored) > 0.65
+
+
+def test_success_model_scores_every_surveyed_student(spark, small_dir):
+    scored = jobs.outcome_success_model(spark, small_dir)
+    surveyed = jobs.outcome_activity_wide(spark, small_dir)
+    assert scored.count() == surveyed.count()
+    assert scored.where("success_probability BETWEEN 0 AND 1").count() == scored.count()
 
 
 def test_segments_are_ordered_and_cover_everyone(spark, odd_dir):

@@ -555,10 +555,11 @@ def export_history_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcome_success_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Success probability of every surveyed undergraduate from prior activity and attributes."""
+    """Success probability of every surveyed undergraduate, learned from the survey's follow-up wave."""
     from trailhead.plans.models import outcome_success_model as model
 
-    return model(stored_report(spark, folder, "outcome_activity"))
+    followup = outcome.typed_survey(outcome.read_survey(spark, folder, "outcome_followup"))
+    return model(stored_report(spark, folder, "outcome_activity"), outcome.outcome_report(followup, _timeline(spark, folder)))
 
 
 def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:

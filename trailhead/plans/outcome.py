@@ -24,6 +24,7 @@ from trailhead import ACTIVITY_TYPES, CLASS_YEARS
 from trailhead.functions.dates import wall_clock_timestamp
 from trailhead.operators.ranking import first_per_key
 from trailhead.operators.reshape import count_columns, melt
+from trailhead.plans.lineage import checkpointed
 from trailhead.sources.tables import read_table, require_columns
 
 SURVEY_COLUMNS = (
@@ -58,8 +59,9 @@ TOTAL_COLUMNS = {
 WIDE_COLUMNS = ["Student_ID", *DESCRIPTORS, "fg", *PAIR_COLUMNS, "outcome_desc", *TOTAL_COLUMNS]
 
 
-def read_survey(spark: SparkSession, folder: str) -> DataFrame:
-    return require_columns(read_table(spark, folder, "outcome_survey"), SURVEY_COLUMNS, "outcome_survey")
+def read_survey(spark: SparkSession, folder: str, wave: str = "outcome_survey") -> DataFrame:
+    """The responses to one ``wave`` of the survey, each wave a table of its own."""
+    return require_columns(read_table(spark, folder, wave), SURVEY_COLUMNS, wave)
 
 
 def outcome_class(outcome) -> F.Column:
@@ -208,7 +210,7 @@ def observed_pairs(weighted: DataFrame) -> list[str]:
 
 def outcome_report_observed_only(typed: DataFrame, timeline: DataFrame) -> DataFrame:
     """The wide report with count columns only for observed (type, class year) pairs."""
-    weighted = weighted_prior_days(timeline, all_responses(typed)).cache()
+    weighted = checkpointed(weighted_prior_days(timeline, all_responses(typed)))
     wide = outcome_wide(typed, prior_counts(weighted))
     keep = set(observed_pairs(weighted))
     return wide.select(*[c for c in wide.columns if c not in PAIR_COLUMNS or c in keep])

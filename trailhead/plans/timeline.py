@@ -9,6 +9,7 @@ major, or sub-term 35 beside 40) therefore has each event twice; the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +131,14 @@ def write_timeline(timeline: DataFrame, path: str) -> str:
     """Write the timeline as Parquet ordered by student, then event time.
 
     Range partitioning on both columns spreads a student with very many
-    events over several files instead of one task.
+    events over several files instead of one task. It samples the rows before
+    it moves them, so they are held on disk meanwhile and the join runs once;
+    rows lost with an executor are computed again.
     """
-    ordered = timeline.orderBy("Student_ID", "event_time") if "event_time" in timeline.columns else timeline.orderBy("Student_ID", "Date")
-    ordered.write.mode("overwrite").parquet(path)
+    held = timeline.persist(StorageLevel.DISK_ONLY)
+    try:
+        ordered = held.orderBy("Student_ID", "event_time") if "event_time" in held.columns else held.orderBy("Student_ID", "Date")
+        ordered.write.mode("overwrite").parquet(path)
+    finally:
+        held.unpersist()
     return path
