@@ -240,6 +240,46 @@ def test_short_text_between_adverts_stays_in_the_article():
     assert main_text.main_text(page) == f"Head {long}Short. {long}The end."
 
 
+@pytest.mark.parametrize(
+    "element, kept",
+    [
+        ('<div class="ad-content">{}</div>', False),
+        ('<div class="newsletter-body">{}</div>', False),
+        ('<div class="sidebar-content">{}</div>', False),
+        ('<div class="footer-text">{}</div>', False),
+        ('<div class="related-story">{}</div>', False),
+        ('<div class="social">{}</div>', False),
+        ('<p class="hidden">{}</p>', False),
+        ("<p hidden>{}</p>", False),
+        ('<div class="social history">{}</div>', True),
+        ('<div class="has-sidebar">{}</div>', True),
+        ('<div class="article-header">{}</div>', True),
+        ('<p class="md:flex hidden lg:block">{}</p>', True),
+        ('<p data-id="comments" title="hidden">{}</p>', True),
+    ],
+)
+@pytest.mark.parametrize("page", ["<article><p>{0}</p>{1}<p>{0}</p></article>", "<body><p>{0}</p>{1}<p>{0}</p></body>"])
+def test_names_of_elements_tell_furniture_from_the_article(page, element, kept):
+    long = ("long text " * 20).strip()
+    expected = [long, "Inner part.", long] if kept else [long, long]
+    assert main_text.main_text(page.format(long, element.format("Inner part."))) == " ".join(expected)
+
+
+def test_ends_of_elements_match_a_plain_walk():
+    rng = random.Random(8)
+    for _ in range(300):
+        html = "".join(rng.choice(["<div>", "</div>", "<DIV id=a>", "<divide>", "text"]) for _ in range(12))
+        ends = main_text.ElementEnds(html)
+        for start in re.finditer(r"<div\b[^>]*>", html, re.I):
+            depth, end = 0, None
+            for tag in re.finditer(r"<(/?)div\b[^>]*>", html[start.start() :], re.I):
+                depth += -1 if tag[1] else 1
+                if not depth:
+                    end = start.start() + tag.end()
+                    break
+            assert ends.end("div", start.start()) == end
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(6)
     vectors = {i: rng.normal(size=4).round(1).tolist() for i in range(60)}
@@ -253,6 +293,19 @@ def test_nearest_vectors_match_all_products(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_scores_beyond_exact_doubles_are_whole(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.integers(250_000, 300_000, (40, 8))
+    rows = spark.createDataFrame(list(enumerate(vectors.astype(float).tolist())), "vec_id long, embedding array<double>")
+    whole = [[int(x) * 1024 for x in v] for v in vectors]
+    expected = set()
+    for q in range(0, 40, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], whole[i], strict=True)), i) for i in range(40) if i != q)[:5]
+        expected |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
+    assert max(r[3] for r in expected) > 2**53
+    assert {tuple(r) for r in vector_search.nearest_vectors(rows, F.col("vec_id") % 10 == 0, 5).collect()} == expected
+
+
 def test_queries_meet_all_shards_without_the_driver(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 30)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 5)
@@ -299,6 +352,41 @@ def test_mix_meets_its_weights(spark):
     assert abs(-(shares * np.log2(shares)).sum() - 0.8) < 1e-6
 
 
+def test_mix_keeps_its_weights_from_beginning_to_end(spark):
+    rows = [(i, sentence(i, 20), "big" if i % 10 else "small") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    read = sorted((r.mix_at, r.source) for r in mixing.mix_sources(docs, max_repeats=1.5).collect())
+    assert 0 <= read[0][0] and read[-1][0] < 1
+    share = sum(source == "small" for _, source in read) / len(read)
+    for begin in range(0, len(read) - 500, 500):
+        part = [source for _, source in read[begin : begin + 500]]
+        assert abs(part.count("small") / 500 - share) < 0.05
+
+
+@pytest.mark.parametrize("bits", [0.2, 0.4, 0.469, 0.9])
+def test_mix_meets_entropies_on_both_sides_of_the_sources_own(bits):
+    words = {"a": 900, "b": 100}
+    passes = mixing.passes_for(words, None, bits)
+    shares = np.array([words[s] * passes[s] for s in words]) / sum(words[s] * passes[s] for s in words)
+    assert abs(-(shares * np.log2(shares)).sum() - bits) < 1e-6
+    assert min(passes.values()) == pytest.approx(1)
+
+
+def test_mix_refuses_an_entropy_that_no_exponent_gives():
+    with pytest.raises(ValueError, match="times"):
+        mixing.passes_for({"a": 900, "b": 100}, None, 0.0)
+    assert mixing.passes_for({"a": 900}, None, 0.0) == {"a": 1.0}
+
+
+def test_mix_takes_any_column_names(spark):
+    names = ["doc_id", "text", "source", "budget_source", "total", "passes", "reads", "_mix_source", "Mix_Pass", "read"]
+    docs = spark.createDataFrame([(i, "a b", None if i % 2 else "s", *"abcdefg") for i in range(6)], "doc_id long, " + ", ".join(f"{n} string" for n in names[1:]))
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [n for n in names if n != "Mix_Pass"] + ["mix_pass", "mix_block", "mix_at"]
+    assert sorted(tuple(r)[:9] for r in mixed.drop("source").collect())[0][:5] == (0, "a b", "a", "b", "c")
+    assert mixed.select("doc_id").distinct().count() == 6
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_dedup.exact_duplicates, secrets.find_secrets, near_duplicates.near_duplicates, repeated_passages.remove_repeats, mixing.mix_sources, lambda d: sharding.shard_documents(d, 3)],

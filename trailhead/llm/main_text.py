@@ -9,6 +9,7 @@ them belongs to the article. So do headings and paragraphs before the surge and
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,12 +22,16 @@ from trailhead.llm.shared_files import table
 
 #: Neighbouring lines whose text is summed.
 BLOCK_LINES = 3
-#: Characters in a block that mark a surge, where the markup names no article.
+#: Characters in a block that mark a surge.
 SURGE_CHARS = 80
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>)""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+VALUE = re.compile(r""""[^"]*"|'[^']*'""")
+HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
+NOT_SHOWN = re.compile(r"""display\s*:\s*none""", re.I)
+#: A class that shows an element on some screens, whatever hides it on others.
+SHOWN_ON_SOME = re.compile(r"""\S+:(?:block|flex|grid|contents|inline\S*|table\S*)""")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,45 +46,98 @@ HEAD_CONTENT = frozenset("base link meta noscript script style template title".s
 FURNITURE = frozenset("nav header footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
 #: Their text is part of the article however short it is.
-PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote".split())
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote li dt dd pre td th caption figcaption".split())
 #: Words in class, id or role of elements around the article.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: With one of these, an element is part of the article after all.
-ARTICLE_WORDS = frozenset("article body content entry post story text".split())
+#: These also name parts of an article, as in "article-header".
+PART_WORDS = frozenset("banner footer header masthead".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+#: These are also subjects to write about: beside other names, as in "social history", they say nothing.
+SUBJECT_WORDS = frozenset("notice notices related search share sharing social".split())
+#: "has-sidebar" tells what stands beside the element, not what it is.
+BESIDE_WORDS = frozenset("has no with without".split())
 REMARK_WORDS = frozenset("comment comments disqus replies".split())
 
 
+def names_furniture(name: str, alone: bool) -> bool:
+    """True if one class, id or role names something other than the article; ``alone`` if its attribute has no other."""
+    words = [word for word in re.split(r"[^a-z]+", name) if word]
+    if not words or words[0] in BESIDE_WORDS:
+        return False
+    found = FURNITURE_WORDS.intersection(words)
+    if found <= PART_WORDS and ARTICLE_WORDS.intersection(words):
+        return False
+    return bool(found) and (alone or len(words) > 1 or not found <= SUBJECT_WORDS)
+
+
 def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     """True for elements that hold something other than the article."""
     if name in RAW or (name in FURNITURE and not (name == "header" and in_article)):
         return True
     if not attributes or name in ("html", "body"):
         return False
-    words = {w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())}
-    if words & REMARK_WORDS or HIDDEN.search(attributes):
+    if HIDDEN.search(VALUE.sub('""', attributes)) or NOT_SHOWN.search(attributes):
         return True
-    return name not in ARTICLE and bool(words & FURNITURE_WORDS) and not words & ARTICLE_WORDS
-
-
-def end_of_element(html: str, name: str, start: int) -> int | None:
-    """Where the element ``name`` whose content begins at ``start`` ends; None when nothing closes it."""
-    depth = 1
-    for tag in re.compile(rf"<(/?){re.escape(name)}\b[^>]*>", re.I).finditer(html, start):
-        if name in UNNESTED and not tag[1]:
-            return None
-        depth += -1 if tag[1] else 1
-        if not depth or (tag[1] and name in RAW):
-            return tag.end()
-    return None
+    for attribute in ATTRIBUTE.finditer(attributes):
+        names = (attribute[2] or attribute[3] or attribute[4] or "").lower().split()
+        if "hidden" in names and not any(map(SHOWN_ON_SOME.fullmatch, names)):
+            return True
+        if name not in ARTICLE and any(names_furniture(each, len(names) == 1) for each in names):
+            return True
+        if any(word in REMARK_WORDS for each in names for word in re.split(r"[^a-z]+", each)):
+            return True
+    return False
+
+
+class ElementEnds:
+    """Where the elements of a page end. The tags of each name are read once, however many of them have no end."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.found: dict[str, tuple[list[int], list[int | None]]] = {}
+
+    def _read(self, name: str) -> tuple[list[int], list[int | None]]:
+        """Where each start tag of ``name`` begins, and where its element ends."""
+        tags = list(re.compile(rf"<(/?){re.escape(name)}(?![\w:-])[^>]*>", re.I).finditer(self.html))
+        starts, ends = [], []
+        if name in RAW:
+            # Such content holds no elements, so the next end tag ends it.
+            after, next_end = None, None
+            for tag in reversed(tags):
+                if tag[1]:
+                    after = next_end = tag.end()
+                else:
+                    starts.append(tag.start())
+                    ends.append(after if name in UNNESTED else next_end)
+                    after = None
+            return starts[::-1], ends[::-1]
+        open_ = []
+        for tag in tags:
+            if not tag[1]:
+                open_.append(len(starts))
+                starts.append(tag.start())
+                ends.append(None)
+            elif open_:
+                ends[open_.pop()] = tag.end()
+        return starts, ends
+
+    def end(self, name: str, start: int) -> int | None:
+        """Where the element whose start tag begins at ``start`` ends; None when nothing closes it."""
+        if name not in self.found:
+            self.found[name] = self._read(name)
+        starts, ends = self.found[name]
+        at = bisect_left(starts, start)
+        return ends[at] if at < len(starts) and starts[at] == start else None
 
 
 def text_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
     """Lines of text between block elements, whether an article element holds each, and whether it is a heading or paragraph."""
     lines, inside, prose, parts = [], [], [], []
+    ends = ElementEnds(html)
     depth = at = 0
     in_head = in_prose = False
 
@@ -109,7 +167,7 @@ def text_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
             continue
         if not tag[1] and name not in VOID and is_furniture(name, tag[3], depth > 0):
             close_line(BLOCK_LINES)
-            end = end_of_element(html, name, at)
+            end = ends.end(name, tag.start())
             # Of other elements without an end only the tag is left out, not the page after it.
             at = end or (len(html) if name in CODE else at)
             continue
@@ -136,7 +194,7 @@ def main_text(html: str | None) -> str:
     # A block ends at each line; text runs from a surge to the dive where a whole block is blank.
     running = np.concatenate([[False], sums > 0, [False]])
     edges = np.flatnonzero(running[1:] != running[:-1])
-    least = 1 if marked else min(SURGE_CHARS, int(sums.max()))
+    least = min(SURGE_CHARS, int(sums.max()))
     surges = [(surge, dive) for surge, dive in zip(edges[::2], edges[1::2], strict=True) if sums[surge:dive].max() >= least]
     sure = np.flatnonzero(np.array(prose) & (lengths > 0))
     begin, end = min([surges[0][0], *sure[:1]]), max([surges[-1][1], *(sure[-1:] + 1)])
