@@ -30,6 +30,11 @@ def build(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
     return Node(low, high, rows, (build(vectors, order[:half]), build(vectors, order[half:])))
 
 
+def lowest(vectors: np.ndarray) -> float | int:
+    """What is below every inner product, in the type of ``vectors``."""
+    return -np.inf if vectors.dtype.kind == "f" else np.iinfo(np.int64).min
+
+
 def upper_bounds(node: Node, queries: np.ndarray) -> np.ndarray:
     """The greatest inner product that each query could have with any point of the node's box."""
     return np.maximum(queries, 0) @ node.high + np.minimum(queries, 0) @ node.low
@@ -43,7 +48,8 @@ def search(
     Nodes are visited in order of their best bound. A query skips a node that cannot reach its kth
     score so far, which starts at ``floor``, the kth score known from elsewhere.
     """
-    scores = np.full((len(queries), k), -np.inf)
+    none = lowest(vectors)
+    scores = np.full((len(queries), k), none)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     root = build(vectors)
     frontier = [(0.0, 0, root, upper_bounds(root, queries))]
@@ -55,18 +61,19 @@ def search(
             continue
         if node.children:
             for child in node.children:
-                reach = np.full(len(queries), -np.inf)
+                reach = np.full(len(queries), none)
                 reach[open_] = upper_bounds(child, queries[open_])
-                heapq.heappush(frontier, (-reach.max(), made, child, reach))
+                heapq.heappush(frontier, (-float(reach.max()), made, child, reach))
                 made += 1
             continue
         products = queries[open_] @ vectors[node.rows].T
-        products[query_ids[open_, None] == ids[None, node.rows]] = -np.inf
+        products[query_ids[open_, None] == ids[None, node.rows]] = none
         both = np.concatenate([scores[open_], products], axis=1)
         names = np.concatenate([found[open_], np.broadcast_to(ids[node.rows], products.shape)], axis=1)
-        best = np.lexsort((names, -both), axis=1)[:, :k]
+        # ``~`` turns the order of whole numbers round without an overflow.
+        best = np.lexsort((names, -both if both.dtype.kind == "f" else ~both), axis=1)[:, :k]
         scores[open_], found[open_] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
-    rows, places = np.nonzero((scores > -np.inf) & (scores >= floor[:, None]))
+    rows, places = np.nonzero((scores > none) & (scores >= floor[:, None]))
     return list(
         zip(query_ids[rows].tolist(), found[rows, places].tolist(), scores[rows, places].astype(np.int64).tolist(), strict=True)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trailhead.llm.kd_tree import search
+from trailhead.llm.kd_tree import lowest, search
 from trailhead.llm.shared_files import table, written
 
 #: Vectors in one shard, about: what one task holds in a tree.
@@ -24,9 +24,12 @@ def whole_numbers(vector: Column) -> Column:
     return F.when(finite & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE)))
 
 
-def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
-    # Sums of products of embedding components stay far below 2**53, so doubles hold them exactly.
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+def _matrices(vectors: pa.Array, queries: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both as rows of doubles if these hold every sum of products exactly, else of whole numbers, which are slower."""
+    held, wanted = (part.flatten().to_numpy(zero_copy_only=False).reshape(-1, size) for part in (vectors, queries))
+    as_doubles = held.astype(np.float64), wanted.astype(np.float64)
+    greatest = np.abs(as_doubles[0]).max() * np.abs(as_doubles[1]).sum(axis=1).max()
+    return as_doubles if greatest < 2**53 else (held, wanted)
 
 
 def search_shards(vectors: DataFrame, queries: DataFrame, shards: int, blocks: int, k: int) -> DataFrame:
@@ -40,9 +43,9 @@ def search_shards(vectors: DataFrame, queries: DataFrame, shards: int, blocks: i
         rows = []
         if len(shard) and len(block):
             size = shard["size"][0].as_py()
-            floor = np.array([-np.inf if f is None else f for f in block["floor"].to_pylist()])
-            wanted, names = _matrix(block["vector"].combine_chunks(), size), block["vec_id"].to_numpy()
-            rows = search(_matrix(shard["vector"].combine_chunks(), size), shard["vec_id"].to_numpy(), wanted, names, k, floor)
+            held, wanted = _matrices(shard["vector"].combine_chunks(), block["vector"].combine_chunks(), size)
+            floor = np.array([lowest(held) if f is None else f for f in block["floor"].to_pylist()], held.dtype)
+            rows = search(held, shard["vec_id"].to_numpy(), wanted, block["vec_id"].to_numpy(), k, floor)
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
 
@@ -60,7 +63,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     Components count as ``floor(1024 * x)``, ties go to the smaller id, and a query with fewer
     partners gets them all. Vectors that are null, empty or hold null or non-finite components take
     no part, nor do rows without an id; only vectors of one length are compared. Rows that repeat
-    an id are partners of others but never of each other. Other columns are ignored.
+    an id are partners of others but never of each other. Other columns are ignored. An empty table
+    gives no rows. Scores are exact as far as a long holds them and the sums that bound them.
     """
     whole = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), whole_numbers(F.col(vector_col)).alias("vector"), is_query.alias("query")
