@@ -179,12 +179,15 @@ def pivot_pairs(posted: DataFrame, groups: DataFrame | None, turn: int, percent:
         posted = posted.withColumn("component", F.col("node"))
     else:
         posted = posted.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Nodes are hashes, so the one nearest to a mask, bit by bit, is a pivot drawn at random.
+    masks = mixed(np.arange(turn * PIVOTS, (turn + 1) * PIVOTS, dtype=np.uint64) + np.uint64(1)).view(np.int64).tolist()
     pivots = posted.groupBy("shingle").agg(
-        *[F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn * PIVOTS + i))).alias(f"pivot_{i}") for i in range(PIVOTS)],
+        *[F.min(F.struct(F.col("node").bitwiseXOR(F.lit(mask)).alias("node"), "component")).alias(f"pivot_{i}") for i, mask in enumerate(masks)],
         F.min("component").alias("least"),
         F.max("component").alias("most"),
     )
-    pivots = pivots.where("least <> most").select("shingle", F.explode(F.array(*[f"pivot_{i}" for i in range(PIVOTS)])).alias("pivot")).distinct()
+    drawn = [F.struct(F.col(f"pivot_{i}.node").bitwiseXOR(F.lit(mask)).alias("node"), f"pivot_{i}.component") for i, mask in enumerate(masks)]
+    pivots = pivots.where("least <> most").select("shingle", F.explode(F.array(*drawn)).alias("pivot")).distinct()
     met = posted.join(pivots, "shingle").where("component <> pivot.component").select("node", "size", F.col("pivot.node").alias("pivot"))
     many = F.col("shared") * 200 >= F.col("size") * (100 - percent)
     return (

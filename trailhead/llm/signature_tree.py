@@ -123,4 +123,19 @@ class SignatureTree:
         common = np.bitwise_count(matrix[first] & matrix[second]).sum(axis=1, dtype=np.int64)
         overlap = common + np.minimum(lost[first], lost[second])
         may = self._may_reach(overlap, self.sizes[rows[first]] + self.sizes[rows[second]], percent)
-        yield rows[first[may]], rows[second[may]]
+        yield self._at_full_length(rows[first[may]], rows[second[may]], matrix.shape[1], percent)
+
+    def _at_full_length(self, first: np.ndarray, second: np.ndarray, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the pairs that also pass with signatures as long as both have, where ``words`` was shorter."""
+        lengths = np.minimum(*(np.array([len(self.signatures[row]) for row in side], np.int64) for side in (first, second)))
+        keep = lengths <= words
+        for length in np.unique(lengths[~keep]).tolist():
+            chosen = np.flatnonzero(lengths == length)
+            rows, at = np.unique(np.stack([first[chosen], second[chosen]]), return_inverse=True)
+            a, b = at.reshape(2, -1)
+            matrix = np.stack([folded(self.signatures[row], length) for row in rows])
+            lost = self.sizes[rows] - np.bitwise_count(matrix).sum(axis=1, dtype=np.int64)
+            common = np.bitwise_count(matrix[a] & matrix[b]).sum(axis=1, dtype=np.int64)
+            total = self.sizes[rows[a]] + self.sizes[rows[b]]
+            keep[chosen] = self._may_reach(common + np.minimum(lost[a], lost[b]), total, percent)
+        return first[keep], second[keep]
