@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 
 from handmade import write_tables
+from trailhead import jobs
 from trailhead.plans import reports
+from trailhead.plans.outcome import PAIR_COLUMNS
 from trailhead.plans.timeline import build_timeline
 from trailhead.sources.builds import current_version, refreshed, replace_version, superseded_versions
 
@@ -84,3 +86,11 @@ def test_missing_value_texts_are_null_in_the_timeline(spark, inputs):
     pd.read_parquet(path).assign(Email="#N/A N/A").to_parquet(path, index=False)
     found = build_timeline(spark, str(inputs)).where("Event_Type = 'Applications'")
     assert found.count() > 0 and found.where("Email is not null").count() == 0
+
+
+def test_observed_pairs_hold_the_counts_of_the_full_report(spark, inputs):
+    wide, observed = (job(spark, str(inputs)) for job in (jobs.outcome_activity_wide, jobs.outcome_activity_observed_only))
+    left_out = set(wide.columns) - set(observed.columns)
+    assert left_out < set(PAIR_COLUMNS)
+    assert all(not row[name] for row in wide.collect() for name in left_out)
+    assert sorted(map(str, observed.collect())) == sorted(map(str, wide.select(observed.columns).collect()))
