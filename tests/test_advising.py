@@ -1,10 +1,12 @@
-"""Career records on a few made-up students."""
+"""Career records and recommended events on a few made-up students."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from trailhead.plans.advising import career_records
+from trailhead.plans.co_attendance import co_attendance, recommended_events
 
 
 def test_career_record_takes_the_latest_of_each_source(spark):
@@ -28,3 +30,18 @@ def test_career_record_takes_the_latest_of_each_source(spark):
         "A": ("2024", "10", "Senior", "Q", "N", 0, 0, 0, 1, 2, dt.date(2024, 3, 1), None, dt.date(2024, 2, 14), "Employed Full-Time"),
         "B": ("2022", "30", "Freshman", "P", None, 0, 0, 0, 0, 0, None, dt.date(2022, 9, 1), None, None),
     }
+
+
+def test_recommended_events_are_the_same_however_they_are_dealt_into_blocks(spark):
+    draw = random.Random(5)
+    went = {f"s{i}": set(draw.sample([f"event {k:02d}" for k in range(30)], draw.randint(1, 12))) for i in range(40)}
+    attended = spark.createDataFrame([(s, e) for s, events in went.items() for e in events], "Student_ID string, event string")
+    similar = {(r["event_a"], r["event_b"]): r["similarity"] for r in co_attendance(attended).collect()}
+    expected = set()
+    for student, events in went.items():
+        scores = {e: sum(similar.get((min(e, o), max(e, o)), 0) for o in events) for e in {x for pair in similar for x in pair} - events}
+        best = sorted((-round(score, 9), e) for e, score in scores.items() if score > 0)[:10]
+        expected |= {(student, rank, e) for rank, (_, e) in enumerate(best, 1)}
+    for sizes in ({}, {"block_rows": 60, "block_pairs": 200}):
+        found = recommended_events(attended, co_attendance(attended), **sizes)
+        assert {tuple(r)[:3] for r in found.collect()} == expected
