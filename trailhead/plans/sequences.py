@@ -9,19 +9,19 @@ from trailhead.operators.sequences import sessions, transitions
 from trailhead.plans.lineage import checkpointed
 
 
-def login_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def login_sessions(events: DataFrame, gap_minutes: int = 30, tasks: int | None = None) -> DataFrame:
     """Sessions of each student's latest-export logins, split by more than ``gap_minutes`` idle."""
     logins = events.where(
         (F.col("Event_Type") == "Logins") & F.col("Student_ID").isNotNull() & F.col("event_time").isNotNull()
     )
-    out = sessions(logins, "Student_ID", "event_time", gap_seconds=gap_minutes * 60)
+    out = sessions(logins, "Student_ID", "event_time", gap_seconds=gap_minutes * 60, tasks=tasks)
     return out.select("Student_ID", "session_start", "session_end", F.col("events").alias("logins"))
 
 
-def activity_type_transitions(events: DataFrame) -> DataFrame:
+def activity_type_transitions(events: DataFrame, tasks: int | None = None) -> DataFrame:
     """How often one activity type follows another in each student's time-ordered activity."""
     rows = events.where(F.col("Student_ID").isNotNull() & F.col("event_time").isNotNull())
-    pairs = transitions(rows, "Student_ID", "event_time", "Event_Type")
+    pairs = transitions(rows, "Student_ID", "event_time", "Event_Type", tasks=tasks)
     return pairs.groupBy(F.col("from_label").alias("from_type"), F.col("to_label").alias("to_type")).agg(
         F.sum("transitions").alias("transitions"), F.count_distinct("Student_ID").alias("students")
     )
@@ -39,7 +39,8 @@ def stationary_mix(transition_counts: DataFrame, tolerance: float = 1e-12, max_s
     types; each squaring is one small join and aggregation, checkpointed so
     the plan stays short.
     """
-    t = transition_counts.select(F.col("from_type").alias("a"), F.col("to_type").alias("b"), F.col("transitions").cast("double").alias("c"))
+    # Types x types rows that every step below reads: kept, so that the activity is read once.
+    t = checkpointed(transition_counts.select(F.col("from_type").alias("a"), F.col("to_type").alias("b"), F.col("transitions").cast("double").alias("c")))
     types = t.select(F.col("a").alias("s")).union(t.select(F.col("b").alias("s"))).distinct()
     out_total = t.groupBy("a").agg(F.sum("c").alias("tot"))
     p = t.join(out_total, "a").select("a", "b", (F.col("c") / F.col("tot")).alias("p"))
