@@ -30,3 +30,12 @@ def test_sorting_is_shared_by_as_many_tasks_as_the_rows_need(logins, monkeypatch
     ):
         assert sorted(map(str, found.collect())) == sorted(map(str, dealt.collect()))
         assert dealt._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
+
+
+def test_stored_timeline_is_in_order_over_files_of_bounded_size(spark, logins, monkeypatch, tmp_path):
+    monkeypatch.setattr(sequences, "TASK_ROWS", 100)
+    path = write_timeline(logins, str(tmp_path / "timeline"))
+    files = sorted(glob.glob(f"{path}/part-*"))
+    assert len(files) == 3
+    rows = [(r["Student_ID"], r["event_time"]) for file in files for r in spark.read.parquet(file).collect()]
+    assert rows == sorted(rows) and len(rows) == 300
