@@ -39,3 +39,10 @@ def test_stored_timeline_is_in_order_over_files_of_bounded_size(spark, logins, m
     assert len(files) == 3
     rows = [(r["Student_ID"], r["event_time"]) for file in files for r in spark.read.parquet(file).collect()]
     assert rows == sorted(rows) and len(rows) == 300
+
+
+def test_csv_outputs_have_files_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "FILE_ROWS", 40)
+    path = tables.write_csv(spark.range(100).selectExpr("cast(id AS string) AS id").coalesce(1), str(tmp_path / "rows"))
+    assert len(glob.glob(f"{path}/part-*")) == 3
+    assert tables.read_csv(spark, path, multiline=True).count() == 100
