@@ -46,3 +46,12 @@ def test_csv_outputs_have_files_of_bounded_size(spark, monkeypatch, tmp_path):
     path = tables.write_csv(spark.range(100).selectExpr("cast(id AS string) AS id").coalesce(1), str(tmp_path / "rows"))
     assert len(glob.glob(f"{path}/part-*")) == 3
     assert tables.read_csv(spark, path, multiline=True).count() == 100
+
+
+def test_unknown_ids_are_looked_up_once_for_each_source_and_year(spark):
+    events = spark.createDataFrame([("logins", 2024, "kiosk")] * 50 + [("logins", 2024, "a"), ("logins", None, "b"), ("logins", 2024, None)], "source string, Year int, Student_ID string")
+    enrollment = spark.createDataFrame([("a",)], "Student_ID string")
+    found = quality.unknown_student_activity(events, enrollment)
+    assert {tuple(r) for r in found.collect()} == {("logins", 2024, 50, 1), ("logins", None, 1, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Join LeftAnti")[1]

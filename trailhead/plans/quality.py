@@ -87,11 +87,13 @@ def enrolled_ids(enrollment: DataFrame) -> DataFrame:
 
 
 def unknown_student_activity(events: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Rows and distinct ids per source and event year from ids that no enrollment row has."""
-    unknown = events.where(F.col("Student_ID").isNotNull()).join(enrolled_ids(enrollment), "Student_ID", "left_anti")
-    return unknown.groupBy("source", F.col("Year").alias("year")).agg(
-        F.count("*").alias("rows"), F.count_distinct("Student_ID").alias("ids")
-    )
+    """Rows and distinct ids per source and event year from ids that no enrollment row has.
+
+    Rows are counted per id before the lookup, so a shared account brings it a few counts and not all its rows.
+    """
+    per_id = events.where(F.col("Student_ID").isNotNull()).groupBy("source", F.col("Year").alias("year"), "Student_ID").agg(F.count("*").alias("n"))
+    unknown = per_id.join(enrolled_ids(enrollment), "Student_ID", "left_anti")
+    return unknown.groupBy("source", "year").agg(F.sum("n").alias("rows"), F.count("*").alias("ids"))
 
 
 def activity_source_quality(all_rows: DataFrame, enrollment: DataFrame) -> DataFrame:
