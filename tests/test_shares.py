@@ -55,3 +55,13 @@ def test_unknown_ids_are_looked_up_once_for_each_source_and_year(spark):
     assert {tuple(r) for r in found.collect()} == {("logins", 2024, 50, 1), ("logins", None, 1, 1)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan.split("Join LeftAnti")[1]
+
+
+def test_only_ids_that_share_an_email_are_grouped_in_rounds(spark, monkeypatch):
+    seen, rounds = [], identity.component_labels
+    monkeypatch.setattr(identity, "component_labels", lambda edges: seen.append(edges.count()) or rounds(edges))
+    people = [(f"{i}", f"p{i}@example.edu") for i in range(20)] + [("1", "p2@example.edu"), ("3", "p2@example.edu")]
+    found = identity.identity_components([spark.createDataFrame(people, "Student_ID string, Email string")])
+    groups = {(r["kind"], r["name"]): (r["group_id"], r["size"]) for r in found.collect()}
+    assert len(groups) == 40 and groups["id", "3"] == groups["email", "p3@example.edu"] == ("1", 6) and groups["id", "4"] == ("4", 2)
+    assert seen == [2]

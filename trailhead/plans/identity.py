@@ -1,8 +1,10 @@
 """Identity groups linking student ids and emails.
 
 Rows that carry both a student id and an email link the two. The groups are
-the connected components of that graph, found by iterative minimum-label
-propagation with pointer jumping: each round every node takes the smallest
+the connected components of that graph. Each email first stands for its
+smallest id, which leaves links only between ids that share an email: few, as
+most emails have one id. The components of these ids are found by iterative
+minimum-label propagation with pointer jumping: each round every node takes the smallest
 label among itself and its neighbours, then the label of its label. Every
 step is a join or aggregation over the edge and label tables, and each
 round's labels are checkpointed into the shared checkpoint folder, so the
@@ -56,9 +58,18 @@ def component_labels(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def identity_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) of all ids ``u`` and emails ``v`` of ``edges``: the smallest id of each one's component."""
+    emails = checkpointed(edges.groupBy("v").agg(F.min("u").alias("first")))
+    shared = edges.join(emails, "v").where(F.col("u") != F.col("first")).select("u", F.col("first").alias("v"))
+    nodes = edges.select(F.col("u").alias("name"), F.col("u").alias("first")).distinct().unionByName(emails.withColumnRenamed("v", "name"))
+    found = nodes.join(component_labels(shared), F.col("first") == F.col("node"), "left")
+    return found.select(F.col("name").alias("node"), F.coalesce("label", "first").alias("label"))
+
+
 def identity_components(tables: list[DataFrame]) -> DataFrame:
     """One row per node: kind (``id``/``email``), name, the component's smallest id, and component size."""
-    labels = component_labels(links(tables))
+    labels = identity_labels(checkpointed(links(tables)))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     out = labels.join(sizes, "label")
     return out.select(
