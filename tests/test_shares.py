@@ -8,7 +8,7 @@ import glob
 import pytest
 
 from trailhead.operators import sequences
-from trailhead.plans import identity, quality
+from trailhead.plans import advising, identity, quality
 from trailhead.plans.timeline import write_timeline
 from trailhead.sources import tables
 
@@ -65,3 +65,19 @@ def test_only_ids_that_share_an_email_are_grouped_in_rounds(spark, monkeypatch):
     groups = {(r["kind"], r["name"]): (r["group_id"], r["size"]) for r in found.collect()}
     assert len(groups) == 40 and groups["id", "3"] == groups["email", "p3@example.edu"] == ("1", 6) and groups["id", "4"] == ("4", 2)
     assert seen == [2]
+
+
+def test_activity_outside_terms_is_never_sorted(spark):
+    # Made-up activity of one shared account, and one enrollment term before it.
+    events = spark.createDataFrame(
+        [("kiosk", "k@example.edu", "Logins", None, dt.datetime(2024, 2, 1))] * 40,
+        "Student_ID string, Email string, Event_Type string, Events_Name string, event_time timestamp_ntz",
+    )
+    enrollment = spark.createDataFrame(
+        [("kiosk", "2023", "40", "Junior", "Arts", "History")],
+        "Student_ID string, Year string, Term_Code string, college_year string, college_program string, college_major string",
+    )
+    found = advising.outside_enrolled_terms(events, enrollment)
+    assert [(r["situation"], r["last_term"]) for r in found.collect()] == [("after", "202340")] * 40
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

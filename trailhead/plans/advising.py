@@ -56,6 +56,7 @@ def outside_enrolled_terms(events: DataFrame, enrollment: DataFrame) -> DataFram
     """Activity rows of enrolled students in terms in which they weren't enrolled, with their latest earlier enrollment.
 
     A student's terms, a few dozen at most, come as one array, so that no activity row is multiplied.
+    Activity passes by these arrays unsorted, so a shared account's rows are never held in one task.
     """
     described = ["college_year", "college_program", "college_major"]
     per_term = first_per_key(
@@ -65,7 +66,7 @@ def outside_enrolled_terms(events: DataFrame, enrollment: DataFrame) -> DataFram
     terms = per_term.groupBy("Student_ID").agg(F.array_sort(F.collect_list(F.struct("term", *described))).alias("terms"))
     rows = nullify_tokens(events, ["Student_ID", "Email", "Events_Name"]).where(F.col("Student_ID").isNotNull() & F.col("event_time").isNotNull())
     term = F.concat(F.year("event_time").cast("string"), term_code(F.month("event_time")))
-    joined = rows.withColumn("term", term).join(terms, "Student_ID").where(~F.exists("terms", lambda t: t["term"] == F.col("term")))
+    joined = rows.withColumn("term", term).join(terms.hint("shuffle_hash"), "Student_ID").where(~F.exists("terms", lambda t: t["term"] == F.col("term")))
     with_last = joined.withColumn("last", F.try_element_at(F.filter("terms", lambda t: t["term"] < F.col("term")), F.lit(-1)))
     before = F.col("last").isNull()
     after = F.element_at("terms", -1)["term"] < F.col("term")
