@@ -10,6 +10,7 @@ import pytest
 
 from handmade import TABLE_OF_TYPE, write_tables
 from trailhead import jobs
+from trailhead.operators import sequences
 from trailhead.sources.exports import load_sources, stack_exports
 from trailhead.sources.store import compact_store, read_store, replace_sources
 from trailhead.streaming import jobs as streams
@@ -111,6 +112,19 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
     assert [(r["rows"], r["students"]) for r in found] == [(4, 1)]
 
 
+def test_a_large_month_is_counted_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequences, "TASK_ROWS", 50)
+    # Made-up logins of 200 students in one month.
+    events = spark.createDataFrame(
+        [("logins", "e1", "Logins", f"S{i}", dt.datetime(2024, 5, 1 + i % 2, 9)) for i in range(200)],
+        "source string, export_file string, Event_Type string, Student_ID string, event_time timestamp_ntz",
+    )
+    add_batch(events, 0, str(tmp_path), "day")
+    assert len([path for path in files(tmp_path / "parts") if path.endswith(".parquet")]) >= 3
+    found = spark.read.schema(COUNTS).parquet(f"{tmp_path}/counts").collect()
+    assert [(r["rows"], r["students"]) for r in found] == [(100, 100)] * 2
+
+
 def test_merging_again_writes_only_new_sources(spark, split_exports, tmp_path):
     work = tmp_path / "m"
     streams.activity_export_merge(spark, split_exports, str(work))
