@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from trailhead import jobs
 from trailhead.functions.dates import ACTIVITY_LAYOUTS
+from trailhead.plans import matching, presentation
 from trailhead.plans.timeline import build_timeline
 
 JOBS = [
@@ -43,3 +46,15 @@ def test_type_filter_scans_one_source(spark, small_dir):
 def test_reports_reduce_to_days_before_the_anchor_join(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" not in plan
+
+
+@pytest.mark.parametrize("counts", [partial(presentation.activity_wide, keep_inactive=True), matching.counts_since_term_start])
+def test_activity_days_are_merged_and_not_broadcast(spark, tmp_path, counts):
+    # Stored in a few kilobytes, both tables look small enough for a broadcast.
+    spark.sql("SELECT 's1' Student_ID, '20230105' Date, 'Logins' Event_Type").write.parquet(f"{tmp_path}/timeline")
+    member = "SELECT 's1' Student_ID, 'Arts' college_program, 'Music' college_major, '202310' term_code_key, DATE'2023-01-01' anchor_day, 'single' Tag"
+    spark.sql(member).write.parquet(f"{tmp_path}/members")
+    result = counts(spark.read.parquet(f"{tmp_path}/members"), spark.read.parquet(f"{tmp_path}/timeline"))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert [row.Logins for row in result.collect()] == [1]
