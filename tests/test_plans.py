@@ -36,6 +36,11 @@ def test_dates_are_parsed_once(spark, small_dir):
     assert plan.count(" RLIKE ") + plan.count("RLIKE(") == len(ACTIVITY_LAYOUTS)
 
 
+def test_timeline_join_sorts_neither_side(spark, small_dir):
+    plan = build_timeline(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
 def test_type_filter_scans_one_source(spark, small_dir):
     events = jobs.activity_events(spark, small_dir).where("Event_Type = 'Events'")
     plan = events._jdf.queryExecution().executedPlan().toString()
