@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trailhead.llm import exact_dedup, kd_tree, main_text, mixing, near_duplicates, packing, packing_plan, repeated_passages, secrets, sharding, vector_search
 from trailhead.llm.secret_rules import ASSIGNMENT, HEX_STRING, trigram_query
+from trailhead.llm.word_hashes import hashed_words
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id string, key string, size string, component string, words string, source string"
@@ -412,3 +414,15 @@ def test_forgotten_words_are_learned_again(monkeypatch):
     tokens = packing.WordTokens(packing.default_vocabulary())
     first, again = ([ids.tolist() for ids in tokens.texts(pa.array(["one two three four", "two"]))] for _ in range(2))
     assert first == again and first[1] == first[0][1:2]
+
+
+def test_words_of_large_batches_are_hashed_in_little_memory():
+    texts = pa.array([sentence(seed, 2_000) for seed in range(400)])
+    sum(len(words.hashes) for words in hashed_words(texts))
+    tracemalloc.start()
+    try:
+        count = sum(len(words.hashes) for words in hashed_words(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 800_000 and peak < 64 << 20, peak
