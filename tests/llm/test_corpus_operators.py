@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailhead.llm import exact_dedup, kd_tree, main_text, mixing, near_duplicates, packing, packing_plan, repeated_passages, secrets, sharding, vector_search
+from trailhead.llm.joining import connect, joining_pairs
 from trailhead.llm.secret_rules import ASSIGNMENT, HEX_STRING, trigram_query
 from trailhead.llm.word_hashes import hashed_words
 
@@ -179,6 +180,74 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()} == expected
 
 
+def edited_family(texts: int) -> list[str]:
+    """Made-up texts, each with one more word changed than the one before, so that only neighbours are similar."""
+    words = sentence(11, 200).split()
+    return [" ".join(f"new{k}" if k < 40 * step / 10 else word for k, word in enumerate(words)) for step in range(texts)]
+
+
+@pytest.mark.parametrize("part_sets", [2_048, 7])
+def test_a_group_of_edited_texts_gives_no_more_pairs_than_sets(spark, monkeypatch, part_sets):
+    monkeypatch.setattr(near_duplicates, "PART_SETS", part_sets)
+    found, links_by_group = [], near_duplicates.links_by_group
+
+    def counted(rows, keys, links):
+        pairs = links_by_group(rows, keys, links)
+        found.append((rows.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "links_by_group", counted)
+    # Every tenth text is alone: most of its words are its own.
+    texts = [f"{text} {sentence(100 + i, 45)}" if i % 10 == 9 else text for i, text in enumerate(edited_family(40))]
+    words = [text.split() for text in texts]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in words]
+    expected = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if label == high else label for label in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicates(docs).orderBy("doc_id").collect()] == expected
+    assert len(found) == 2
+    assert all(pairs <= rows for rows, pairs in found)
+
+
+@pytest.mark.parametrize("batch", [1, 3, 4, 1000])
+def test_groups_are_whole_however_rows_are_batched(spark, batch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    rows = spark.createDataFrame([(group, 100 * group + k) for group in range(40) for k in range(1 + group % 6)], "g long, node long")
+
+    def ends(group: pa.Table) -> np.ndarray:
+        nodes = np.sort(group["node"].to_numpy())
+        return np.array([[nodes[0]], [nodes[-1]]])
+
+    spark.conf.set(name, batch)
+    try:
+        found = sorted(tuple(r) for r in near_duplicates.links_by_group(rows, ["g"], ends).collect())
+    finally:
+        spark.conf.set(name, before)
+    assert found == [(100 * group, 100 * group + group % 6) for group in range(40) if group % 6]
+
+
+def test_joining_pairs_connect_what_all_similar_pairs_connect():
+    rng = np.random.default_rng(3)
+    base = np.arange(100, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(100) < 0.93], rng.integers(200, 10_000, 3).astype(np.uint64)])) for _ in range(60)]
+    for sides in (np.arange(60), np.arange(60) % 2):
+        labels = np.arange(60)
+        labels[:2] = 0
+        for a, b in itertools.combinations(range(60), 2):
+            if sides[a] != sides[b] and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b])):
+                labels[labels == labels[b]] = labels[a]
+        a, b = joining_pairs(sets, np.maximum(np.arange(60), 1), sides, 80)
+        joined = np.arange(60)
+        joined[:2] = 0
+        connect(joined, a, b)
+        assert len(a) < 60
+        assert (np.equal.outer(labels, labels) == np.equal.outer(joined, joined)).all()
+
+
 def test_repeated_passages_match_plain_scan(docs):
     seen, expected = set(), set()
     for i, text in sorted(corpus()):

@@ -2,9 +2,10 @@
 
 Sets that are similar share at least one of their first shingles in any common order. So documents
 meet in blocks of such shingles, widespread ones last in the order. In each block a signature tree
-prunes pairs by their greatest possible overlap, and the rest are compared in full. Documents are
-first linked to a few pivots of their blocks; within groups that this connects no pair is compared
-again, so a group of many near copies costs about its size and not its square.
+prunes pairs by their greatest possible overlap; sets that the remaining pairs connect form a
+cluster, and are compared in full where their cluster is brought together. Documents are first
+linked to a few pivots of their blocks. No step lists the pairs of a group: each gives only as many
+as connect its sets, and sets already connected are not compared again.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trailhead.llm.components import components
+from trailhead.llm.joining import connect, joining_pairs
 from trailhead.llm.repeat_sketch import RepeatedKeys, repeated_keys
 from trailhead.llm.shared_files import table, written
 from trailhead.llm.shingles import SHINGLE_BITS, ShingleSets, shingle_sets
@@ -29,12 +31,12 @@ SIMILAR_PERCENT = 80
 WIDESPREAD_IN_BATCH, WIDESPREAD = 3, 100
 #: log2 of the cells in which widespread shingles are marked; others on the same cell go last too.
 MARK_BITS = 24
-#: Pivots of each block that its documents are compared with in one turn.
+#: Pivots of each block that its documents are compared with.
 PIVOTS = 2
-#: Turns with pivots end when one links fewer than one in so many sets.
-FEW_LINKS = 200
-#: Sets in one tree, about; larger blocks are split, and their parts compared two by two.
-TREE_SETS = 2_048
+#: Sets in one part of a block or cluster, about; larger ones are split, and their parts compared two by two.
+PART_SETS = 2_048
+#: Shingles in one part of a cluster, about.
+PART_SHINGLES = 1 << 20
 #: Parts into which the partners of one set are dealt when pairs are compared.
 PAIR_PARTS = 8
 
@@ -173,22 +175,14 @@ def similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def pivot_pairs(posted: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Nodes with pivots of their blocks in other ``groups``, if they share many of their first shingles."""
-    if groups is None:
-        posted = posted.withColumn("component", F.col("node"))
-    else:
-        posted = posted.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def pivot_pairs(posted: DataFrame, percent: int) -> DataFrame:
+    """Nodes with pivots of their blocks, if they share many of their first shingles."""
     # Nodes are hashes, so the one nearest to a mask, bit by bit, is a pivot drawn at random.
-    masks = mixed(np.arange(turn * PIVOTS, (turn + 1) * PIVOTS, dtype=np.uint64) + np.uint64(1)).view(np.int64).tolist()
-    pivots = posted.groupBy("shingle").agg(
-        *[F.min(F.struct(F.col("node").bitwiseXOR(F.lit(mask)).alias("node"), "component")).alias(f"pivot_{i}") for i, mask in enumerate(masks)],
-        F.min("component").alias("least"),
-        F.max("component").alias("most"),
-    )
-    drawn = [F.struct(F.col(f"pivot_{i}.node").bitwiseXOR(F.lit(mask)).alias("node"), f"pivot_{i}.component") for i, mask in enumerate(masks)]
-    pivots = pivots.where("least <> most").select("shingle", F.explode(F.array(*drawn)).alias("pivot")).distinct()
-    met = posted.join(pivots, "shingle").where("component <> pivot.component").select("node", "size", F.col("pivot.node").alias("pivot"))
+    masks = mixed(np.arange(1, PIVOTS + 1, dtype=np.uint64)).view(np.int64).tolist()
+    drawn = [F.min(F.col("node").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in masks]
+    pivots = posted.groupBy("shingle").agg(F.array_distinct(F.array(*drawn)).alias("pivots"), F.count("*").alias("sets"))
+    pivots = pivots.where("sets > 1").select("shingle", F.explode("pivots").alias("pivot"))
+    met = posted.join(pivots, "shingle").where("node <> pivot")
     many = F.col("shared") * 200 >= F.col("size") * (100 - percent)
     return (
         met.groupBy("node", "size", "pivot").agg(F.count("*").alias("shared")).where(many)
@@ -197,22 +191,53 @@ def pivot_pairs(posted: DataFrame, groups: DataFrame | None, turn: int, percent:
     )
 
 
-def pivot_links(docs: DataFrame, posted: DataFrame, percent: int) -> DataFrame:
-    """Links found by comparing nodes with pivots, with new pivots for as long as a turn finds many.
+def in_parts(rows: DataFrame, parts: Column) -> DataFrame:
+    """``rows`` with ``part, low, high``: once for each pair of parts of their group that holds their own part."""
+    return (
+        rows.withColumn("parts", parts.cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .drop("parts", "other")
+    )
 
-    Each link joins two groups, so the turns end. What they leave apart, the trees compare.
-    """
-    links, groups, turn = None, None, 0
-    while True:
-        found = similar(docs, pivot_pairs(posted, groups, turn, percent), percent)
-        links = found if links is None else links.union(found)
-        groups, turn = components(links), turn + 1
-        if found.count() * FEW_LINKS <= posted.select("node").distinct().count():
-            return links
 
+def links_by_group(rows: DataFrame, keys: list[str], links: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """``a, b`` that ``links`` finds among the rows of each group, a group being the rows with equal ``keys``."""
 
-def open_pairs(docs: DataFrame, posted: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different ``groups`` (node, component) that signature trees of their blocks can't rule out."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by group; the last group of a batch may go on in the next."""
+        rest: list[pa.Table] = []
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if not len(table):
+                continue
+            if rest and any(rest[-1][key][-1] != table[key][0] for key in keys):
+                yield from found(pa.concat_tables(rest), [0])
+                rest = []
+            values = [table[key].to_numpy() for key in keys]
+            starts = [0, *(np.flatnonzero(np.any([v[1:] != v[:-1] for v in values], axis=0)) + 1).tolist()]
+            if len(starts) > 1:
+                yield from found(pa.concat_tables([*rest, table.slice(0, starts[1])]), [0])
+                if len(starts) > 2:
+                    yield from found(table.slice(starts[1], starts[-1] - starts[1]), [start - starts[1] for start in starts[1:-1]])
+                rest = []
+            rest.append(table.slice(starts[-1]))
+        if rest:
+            yield from found(pa.concat_tables(rest), [0])
+
+    def found(table: pa.Table, starts: list[int]) -> Iterator[pa.RecordBatch]:
+        groups = [table.slice(start, end - start) for start, end in zip(starts, [*starts[1:], len(table)], strict=True)]
+        pairs = [links(group) for group in groups if len(group) > 1]
+        if pairs:
+            a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long")
+
+
+def open_clusters(docs: DataFrame, posted: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``node, cluster``: nodes of different ``groups`` (node, component) share one if signature trees can't rule the pair out."""
     by_size = Window.partitionBy("shingle").orderBy("size")
     # Sets without a neighbour of similar size in the block have no partner there.
     near = (F.lag("size").over(by_size) * 100 >= F.col("size") * percent) | (F.col("size") * 100 >= F.lead("size").over(by_size) * percent)
@@ -223,55 +248,56 @@ def open_pairs(docs: DataFrame, posted: DataFrame, groups: DataFrame, percent: i
     )
     # Shingles of one passage mostly have the same sets; one of them is enough.
     blocks = blocks.where("least <> most").groupBy("members", "sets").agg(F.min("shingle").alias("shingle"))
-    parts = F.ceil(F.col("sets") / TREE_SETS).cast("int")
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    met = written(
-        grouped.join(blocks.select("shingle", parts.alias("parts")), "shingle")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("shingle", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "size", "component"),
-        "open-blocks",
-    )
+    met = written(in_parts(grouped.join(blocks.select("shingle", "sets"), "shingle"), F.ceil(F.col("sets") / PART_SETS)), "open-blocks")
 
     signatures, sketch = sets_of(docs, met.select("node").distinct(), signature)
     signatures = written(signatures.withColumnRenamed("elements", "signature").dropDuplicates(["node"]), "signatures")
     sketch.release()
+
+    def candidates(block: pa.Table) -> np.ndarray:
+        """Each set with the least one that candidate pairs lead to."""
+        nodes, sizes, known = (block[name].to_numpy() for name in ("node", "size", "component"))
+        if (known == known[0]).all():
+            return np.zeros((2, 0), np.int64)
+        labels = np.arange(len(nodes))
+        for a, b in SignatureTree(sizes.astype(np.int64), known, block["signature"].to_pylist()).pairs(percent, labels):
+            connect(labels, a, b)
+        least = np.full(len(nodes), np.iinfo(np.int64).max)
+        np.minimum.at(least, labels, nodes)
+        least = least[labels]
+        return np.stack([least, nodes])[:, least != nodes]
+
     keys = ["shingle", "low", "high"]
+    rows = met.join(signatures, "node").select(*keys, "node", "size", "component", "signature")
+    return components(links_by_group(rows, keys, candidates)).withColumnRenamed("component", "cluster")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by block; the last block of a batch may go on in the next."""
-        rest: pa.Table | None = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([rest, rows]) if rest is not None else rows
-            ends = block_ends(rows)
-            begin = ends[-2] if len(ends) > 1 else 0
-            rest = rows.slice(begin)
-            yield from trees(rows.slice(0, begin), ends[:-1])
-        if rest is not None and len(rest):
-            yield from trees(rest, [len(rest)])
-
-    def block_ends(rows: pa.Table) -> list[int]:
-        values = [rows[key].to_numpy() for key in keys]
-        change = np.any([v[1:] != v[:-1] for v in values], axis=0)
-        return [*(np.flatnonzero(change) + 1).tolist(), len(rows)]
-
-    def trees(rows: pa.Table, ends: list[int]) -> Iterator[pa.RecordBatch]:
-        if not len(rows):
-            return
-        nodes, sizes, groups = (rows[name].to_numpy() for name in ("node", "size", "component"))
-        signed, begin, found = rows["signature"].to_pylist(), 0, []
-        for end in ends:
-            if (groups[begin:end] != groups[begin]).any():
-                tree = SignatureTree(sizes[begin:end].astype(np.int64), groups[begin:end], signed[begin:end])
-                found += [np.stack([nodes[begin + a], nodes[begin + b]]) for a, b in tree.pairs(percent) if len(a)]
-            begin = end
-        if found:
-            low, high = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-            yield pa.record_batch({"a": pa.array(low), "b": pa.array(high)})
-
-    sorted_blocks = met.join(signatures, "node").repartition(*keys).sortWithinPartitions(*keys)
-    return sorted_blocks.select(*keys, "node", "size", "component", "signature").mapInArrow(search, "a long, b long").distinct()
+
+def cluster_links(docs: DataFrame, posted: DataFrame, groups: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets of each of ``clusters`` (node, cluster) which ``groups`` (node, component) leave apart."""
+    members = (
+        posted.select("node", "size").distinct().join(clusters, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    )
+    members = written(members, "cluster-members")
+    totals = members.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
+    parts = F.greatest(F.ceil(F.col("sets") / PART_SETS), F.ceil(F.col("shingles") / PART_SHINGLES))
+    dealt = in_parts(members.join(totals, "cluster"), parts)
+
+    def compared(cluster: pa.Table) -> np.ndarray:
+        # A set comes once for each batch of texts that holds it.
+        nodes, rows = np.unique(cluster["node"].to_numpy(), return_index=True)
+        cluster = cluster.take(rows)
+        # Sets of one part meet where that part stands alone.
+        alone = cluster["low"][0] == cluster["high"][0]
+        sides = np.arange(len(nodes)) if alone else cluster["part"].to_numpy()
+        a, b = joining_pairs([unpacked(held) for held in cluster["elements"].to_pylist()], cluster["component"].to_numpy(), sides, percent)
+        return np.stack([nodes[a], nodes[b]])
+
+    keys = ["cluster", "low", "high"]
+    sets, sketch = sets_of(docs, members.select("node"), packed)
+    rows = dealt.join(sets, "node").select(*keys, "part", "node", "component", "elements")
+    links = written(links_by_group(rows, keys, compared), "cluster-links")
+    sketch.release()
+    return links
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -294,8 +320,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named = written(rows.mapInArrow(name, "id long, node long, size long"), "named-sets")
     posted = postings(texts, percent)
-    links = pivot_links(texts, posted, percent)
-    more = similar(texts, open_pairs(texts, posted, components(links), percent), percent)
+    links = similar(texts, pivot_pairs(posted, percent), percent)
+    groups = components(links)
+    more = cluster_links(texts, posted, groups, open_clusters(texts, posted, groups, percent), percent)
     joined = components(links.union(more))
     grouped = named.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))

@@ -90,7 +90,8 @@ def repeated_keys(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np
         .mapInArrow(merge, "segment int, bits binary")
     )
     bits = np.zeros(len(ROW_FACTORS) << (CELL_BITS - 3), np.uint8)
-    for segment, packed in merged.toLocalIterator():
+    # At most as many bytes as the sketch has, in one job.
+    for segment, packed in merged.collect():
         at = segment * SEGMENT // 8
         bits[at : at + SEGMENT // 8] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return RepeatedKeys(df.sparkSession.sparkContext.broadcast(bits))

@@ -83,13 +83,19 @@ class SignatureTree:
         lost = {size: max(a.lost[size], b.lost[size]) for size in a.lost.keys() & b.lost.keys()}
         return Node(rows, bits, min(a.least, b.least), max(a.most, b.most), lost, group, (a, b))
 
-    def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Row numbers of pairs, not of one group, whose Jaccard similarity may reach ``percent``."""
+    def pairs(self, percent: int, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers of pairs, not of one group, whose Jaccard similarity may reach ``percent``.
+
+        Pairs with equal ``labels`` are left out. The caller may change labels between two results.
+        """
         stack = [(self.root, self.root)]
         while stack:
             a, b = stack.pop()
             if a.group is not None and a.group == b.group:
                 continue
+            label = labels[a.rows[0]]
+            if (labels[a.rows] == label).all() and (labels[b.rows] == label).all():
+                continue
             if 100 * min(a.most, b.most) < percent * max(a.least, b.least):
                 continue
             if a is not b:
@@ -99,7 +105,7 @@ class SignatureTree:
                 if not self._may_reach(overlap, a.least + b.least, percent):
                     continue
             if not a.children and not b.children:
-                yield from self._leaf_pairs(a, b, percent)
+                yield from self._leaf_pairs(a, b, percent, labels)
             elif a is b:
                 left, right = a.children
                 stack += [(left, left), (left, right), (right, right)]
@@ -112,13 +118,13 @@ class SignatureTree:
     def _may_reach(overlap, total, percent: int):
         return (100 + percent) * overlap >= percent * total
 
-    def _leaf_pairs(self, a: Node, b: Node, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _leaf_pairs(self, a: Node, b: Node, percent: int, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rows = a.rows if a is b else np.concatenate([a.rows, b.rows])
         matrix = self._matrix(rows)
         lost = self.sizes[rows] - np.bitwise_count(matrix).sum(axis=1, dtype=np.int64)
         first, second = np.triu_indices(len(rows), 1) if a is b else (x.ravel() for x in np.mgrid[: len(a.rows), len(a.rows) : len(rows)])
         small, large = np.sort(self.sizes[rows[np.stack([first, second])]], axis=0)
-        open_ = (100 * small >= percent * large) & (self.groups[rows[first]] != self.groups[rows[second]])
+        open_ = (100 * small >= percent * large) & (self.groups[rows[first]] != self.groups[rows[second]]) & (labels[rows[first]] != labels[rows[second]])
         first, second = first[open_], second[open_]
         common = np.bitwise_count(matrix[first] & matrix[second]).sum(axis=1, dtype=np.int64)
         overlap = common + np.minimum(lost[first], lost[second])
